@@ -104,15 +104,16 @@ def join_batch_orders(df: DataFrame, batches: DataFrame, batch_col: str,
 
 
 def lookup_org(df: DataFrame, orgs: DataFrame, owner_col: str, how: str = "left") -> DataFrame:
-    """Attach organisation and company by owner code (``org_id``, ``org_name``, ...).
+    """Attach organisation and company by owner code.
 
-    An owner code held by two organisations gives two rows.
+    Adds ``org_id``, ``org_code``, ``org_name``, ``company_code`` and
+    ``company_name``; an owner code held by two organisations gives two rows.
     """
     o = orgs.select(
-        F.col("id").alias("org_id"), F.col("inv_org_code").alias("_o_code"),
+        F.col("id").alias("org_id"), F.col("inv_org_code").alias("org_code"),
         F.col("name").alias("org_name"), "company_code", "company_name",
     )
-    return df.join(o, df[owner_col] == o["_o_code"], how).drop("_o_code")
+    return df.join(o, df[owner_col] == o["org_code"], how)
 
 
 def lookup_properties(items: DataFrame, props: DataFrame, names: dict[str, str],

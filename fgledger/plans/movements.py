@@ -44,7 +44,7 @@ from fgledger.sources.tables import LedgerInputs
 LEG_COLUMNS = (
     "direction", "tier", "company_id", "material_batch", "plan_begin_date",
     "workorder_type", "production_line", "item_code", "item_owner", "org_code",
-    "area_code", "area_owner", "shift_text", "quantity",
+    "area_code", "area_owner", "shift_text", "quantity", "exported_at", "line_area",
 )
 MOVEMENT_COLUMNS = tuple(f.name for f in MOVEMENT_SCHEMA.fields)
 
@@ -66,7 +66,7 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
         batches, "incoming_batch", cfg.valid_flag)
     r = semi_join_registry(own_shard(receipts), inputs.site_registry).select(
         "asn_detail_id", "warehouse_id", "archive_shard", "item_code", "cargo_owner_code",
-        "receive_qty", "lot_att02", "lot_att23")
+        "receive_qty", "lot_att02", "lot_att23", "update_time")
     cond = ((r["asn_detail_id"] == lines["line_id"]) & (r["warehouse_id"] == lines["line_wh"])
             & r["archive_shard"].eqNullSafe(lines["line_shard"]))
     joined = r.join(lines, cond, "inner")
@@ -83,6 +83,8 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
         F.col("cargo_owner_code").alias("area_owner"),
         F.col("lot_att23").alias("shift_text"),
         signed_quantity("receive_qty", outbound=False).alias("quantity"),
+        F.col("update_time").alias("exported_at"),
+        F.col("lot_att02").alias("line_area"),
     )
 
 
@@ -99,7 +101,7 @@ def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFra
         own_shard(filter_codes(dispatch_lines, {"receipt_large_category_code": cfg.return_categories})),
         inputs.site_registry,
     ).select("warehouse_id", "archive_shard", "erp_lot", "item_code", "cargo_owner_code",
-             "res_emp_code", "picks")
+             "res_emp_code", "picks", "create_time", "lot_att02")
     lines = join_batch_orders(lines, batches, "erp_lot", cfg.valid_flag)
     picks = expand_picks(lines, [c for c in lines.columns if c != "picks"])
     lots = semi_join_registry(own_shard(inputs.stock_lots), inputs.site_registry)
@@ -117,6 +119,8 @@ def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFra
         F.col("lot_owner").alias("area_owner"),
         F.col("res_emp_code").alias("shift_text"),
         signed_quantity("pick_qty", outbound=True).alias("quantity"),
+        F.col("create_time").alias("exported_at"),
+        F.col("lot_att02").alias("line_area"),
     )
 
 
@@ -149,8 +153,13 @@ def fg_materials(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     return lookup_coefficient(mat, inputs.cost_coefficients, "allow_val_range", cfg.broadcast_max_bytes)
 
 
-def enrich_legs(legs: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
-    """Turn legs into movements: material (inner), then shift and area lookups (left)."""
+def enrich_legs(legs: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Turn legs into movements: material (inner), then shift and area lookups (left).
+
+    ``extra`` names leg columns to carry onto the movements (for example
+    ``exported_at``); column pruning removes the others before any shuffle.
+    """
     mat = fg_materials(inputs, cfg)
     cond = ((legs["company_id"] == mat["factory_id"]) & (legs["item_code"] == mat["code"])
             & (legs["item_owner"] == mat["m_item_owner"]) & (legs["org_code"] == mat["m_org_code"]))
@@ -163,20 +172,21 @@ def enrich_legs(legs: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig) -> Dat
         "team_id", "org_code", "allow_val_range", "allow_val_range1", "quantity",
         weighted_quantity("quantity", "coefficient").alias("hourly_output"),
         qualified_quantity("quantity", "area_flag", cfg.qualified_flag).alias("c_lot_qty"),
-        "plan_begin_date", "workorder_type",
+        "plan_begin_date", "workorder_type", *extra,
     )
 
 
 def signed_movements(inputs: LedgerInputs, cfg: LedgerConfig,
                      receipts: DataFrame | None = None,
-                     dispatch_lines: DataFrame | None = None) -> DataFrame:
+                     dispatch_lines: DataFrame | None = None,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
     """Receipts and returns as one signed movement set, with ``direction``.
 
     Nothing is de-duplicated: repeated source rows and work-order fan-out
     count as often as they occur, which the ledger totals depend on.
     """
     legs = receipt_legs(inputs, cfg, receipts).unionByName(return_legs(inputs, cfg, dispatch_lines))
-    return enrich_legs(legs, inputs, cfg)
+    return enrich_legs(legs, inputs, cfg, extra)
 
 
 def receipt_movements(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame | None = None) -> DataFrame:
