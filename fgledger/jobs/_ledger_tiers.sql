@@ -6,7 +6,7 @@ SELECT g.tier, g.company_id, i.code AS material_code, i.name AS material_name, g
        '1' AS validflag, 'rbac_user_superuser' AS valid_user, CAST(NULL AS TIMESTAMP) AS valid_date,
        'rbac_user_superuser' AS using_user, CAST(NULL AS TIMESTAMP) AS using_date,
        'root' AS tenant_id, 'rbac_user_superuser' AS create_user,
-       TIMESTAMP '2026-09-30 00:00:00' AS create_date, 'rbac_user_superuser' AS update_user,
+       TIMESTAMP '${run_ts}' AS create_date, 'rbac_user_superuser' AS update_user,
        CAST(NULL AS TIMESTAMP) AS update_date,
        g.hourly_output, g.c_lot_quantity, g.plan_begin_date, g.workorder_type
 FROM (

@@ -3,4 +3,4 @@ SELECT l.id AS line_id, b.source_code, b.plan_begin_date, b.workorder_type
 FROM asn_lines l JOIN batch_workorders b ON b.material_batch = l.incoming_batch
 WHERE l.type_id IN ('WGRK', 'CJ_RK_OTHER')
   AND b.workorder_type IN ('out_product', 'trial_product')
-  AND b.plan_begin_date >= TIMESTAMP '2026-01-01 00:00:00'
+  AND b.plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00'

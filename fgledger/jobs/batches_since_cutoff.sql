@@ -1,4 +1,4 @@
 -- Work orders of the counted types planned on or after the cutoff.
 SELECT * FROM batch_workorders
 WHERE workorder_type IN ('out_product', 'trial_product')
-  AND plan_begin_date >= TIMESTAMP '2026-01-01 00:00:00'
+  AND plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00'

@@ -8,7 +8,7 @@ WITH r AS (
             WHEN r.archive_shard IS NOT NULL AND r.archive_shard <> l.warehouse_id THEN 'misplaced_shard'
             WHEN NOT EXISTS (SELECT 1 FROM batch_workorders b WHERE b.material_batch = l.incoming_batch
                              AND b.workorder_type IN ('out_product', 'trial_product')
-                             AND b.plan_begin_date >= TIMESTAMP '2026-01-01 00:00:00') THEN 'no_qualifying_batch'
+                             AND b.plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00') THEN 'no_qualifying_batch'
             WHEN NOT EXISTS (SELECT 1 FROM inventory_orgs o WHERE o.inv_org_code = l.cargo_owner_code) THEN 'unknown_org'
             WHEN NOT EXISTS (SELECT 1 FROM item_master i JOIN inventory_orgs o ON i.org_id = o.id
                              WHERE i.factory_id = l.warehouse_id AND i.code = r.item_code

@@ -11,5 +11,5 @@ WHERE l.archive_shard IS NULL AND r.archive_shard IS NULL
   AND l.type_id IN ('WGRK', 'CJ_RK_OTHER')
   AND l.warehouse_id IN (SELECT enterprise_id FROM site_registry WHERE enterprise_id IS NOT NULL)
   AND b.workorder_type IN ('out_product', 'trial_product')
-  AND b.plan_begin_date >= TIMESTAMP '2026-01-01 00:00:00'
+  AND b.plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00'
 GROUP BY ALL

@@ -46,4 +46,4 @@ LEFT JOIN storage_areas a
 WHERE l.type_id IN ('WGRK', 'CJ_RK_OTHER')
   AND (l.archive_shard IS NULL OR l.archive_shard = l.warehouse_id)
   AND b.workorder_type IN ('out_product', 'trial_product')
-  AND b.plan_begin_date >= TIMESTAMP '2026-01-01 00:00:00'
+  AND b.plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00'
