@@ -124,7 +124,17 @@ def scan_live(spark: SparkSession, root: str, table: str) -> DataFrame:
             .select(*[F.col(f.name) for f in schema.fields]))
 
 
-def export_by_shard(df: DataFrame, root: str, table: str) -> None:
-    """Write a combined document table as a partitioned export, one folder per archive."""
-    df.write.mode("errorifexists").partitionBy("archive_shard").parquet(
-        f"{root.rstrip('/')}/{table}")
+def export_by_shard(df: DataFrame, root: str, table: str, shards=()) -> None:
+    """Write a combined document table as a partitioned export, one folder per archive.
+
+    Warehouses in ``shards`` get an archive folder even when they have no
+    archive rows, so that an empty archive is told apart from a missing one.
+    """
+    table_root = f"{root.rstrip('/')}/{table}"
+    df.write.mode("errorifexists").partitionBy("archive_shard").parquet(table_root)
+    spark = df.sparkSession
+    present = shard_folders(spark, table_root)
+    data_schema = df.drop("archive_shard").schema
+    for shard in validate_warehouse_ids(shards):
+        if shard not in present:
+            spark.createDataFrame([], data_schema).write.parquet(f"{table_root}/archive_shard={shard}")
