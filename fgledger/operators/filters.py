@@ -42,7 +42,7 @@ def semi_join_registry(df: DataFrame, registry: DataFrame, key: str = "warehouse
     The registry lists one row per warehouse, so it is broadcast when its
     size estimate is small; NULL registry rows match nothing.
     """
-    sites = online_sites(registry).withColumnRenamed("warehouse_id", "_online_site")
+    sites = online_sites(registry, distinct=False).withColumnRenamed("warehouse_id", "_online_site")
     sites = bounded_broadcast(sites)
     return df.join(sites, df[key] == sites["_online_site"], "left_semi")
 

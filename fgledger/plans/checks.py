@@ -220,7 +220,8 @@ def misplaced_shards(inputs: LedgerInputs) -> DataFrame:
 
 def offline_movements(inputs: LedgerInputs) -> DataFrame:
     """Receipt and return activity of warehouses missing from the online registry."""
-    sites = bounded_broadcast(online_sites(inputs.site_registry).withColumnRenamed("warehouse_id", "_site"))
+    sites = bounded_broadcast(online_sites(inputs.site_registry, distinct=False)
+                              .withColumnRenamed("warehouse_id", "_site"))
     r = inputs.asn_receipts.join(sites, F.col("warehouse_id") == sites["_site"], "left_anti")
     r = r.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("receipts"),
                                       F.sum("receive_qty").cast("decimal(28,4)").alias("receipt_qty"))

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fgledger.config import LedgerConfig
-from fgledger.functions import ledger_month
 from fgledger.plans.ledger import TIER_GRAIN, inbound_ledger
 from fgledger.plans.movements import signed_movements
+from fgledger.session import scratch_root
 from fgledger.schemas import INPUT_SCHEMAS, SHARDED_TABLES
 from fgledger.sinks.ledger_table import PARTITION, read_stored, replace_range, rewrite_months
 from fgledger.sinks.run_log import run_log
@@ -73,10 +73,28 @@ def _grain_match(left: DataFrame, right: DataFrame):
     return cond
 
 
-def touched_grains(movements: DataFrame, since: dt.datetime) -> DataFrame:
+def changed_inputs(inputs: LedgerInputs, since: dt.datetime) -> LedgerInputs:
+    """The inputs with only the document rows exported after ``since``.
+
+    Receipts count as exported at ``update_time``, return lines at
+    ``create_time``; both filters reach the Parquet scans.
+    """
+    t = F.lit(since).cast("timestamp_ntz")
+    return inputs.with_tables(asn_receipts=inputs.asn_receipts.where(F.col("update_time") > t),
+                              dispatch_lines=inputs.dispatch_lines.where(F.col("create_time") > t))
+
+
+def touched_grains(inputs: LedgerInputs, cfg: LedgerConfig, since: dt.datetime) -> DataFrame:
     """Tier and grain of every movement made from a row exported after ``since``."""
-    changed = movements.where(F.col("exported_at") > F.lit(since).cast("timestamp_ntz"))
-    return changed.select(*[F.col(k).alias(f"_g_{k}") for k in TIER_GRAIN]).distinct()
+    m = signed_movements(changed_inputs(inputs, since), cfg)
+    return m.select(*[F.col(k).alias(f"_g_{k}") for k in TIER_GRAIN]).distinct()
+
+
+def batch_scope(inputs: LedgerInputs, batches: DataFrame) -> LedgerInputs:
+    """The inputs with only the document lines of the given batches (column ``_batch``)."""
+    lines = inputs.asn_lines.join(batches, F.col("incoming_batch") == batches["_batch"], "left_semi")
+    dispatch = inputs.dispatch_lines.join(batches, F.col("erp_lot") == batches["_batch"], "left_semi")
+    return inputs.with_tables(asn_lines=lines, dispatch_lines=dispatch)
 
 
 def incremental_refresh(spark: SparkSession, inputs: Inputs, target: str, log_path: str,
@@ -85,22 +103,31 @@ def incremental_refresh(spark: SparkSession, inputs: Inputs, target: str, log_pa
     """Rewrite only the ledger grains touched by rows exported after ``since``.
 
     Assumes the ledger was fully refreshed for ``cfg.cutoff`` from the rows
-    exported up to ``since`` and that master data has not changed. Touched
-    grains are rebuilt from all their movements; the other rows of the
-    months they lie in are carried unchanged, ``create_date`` included.
+    exported up to ``since`` and that master data has not changed.
+
+    Touched grains come from the changed rows alone (a filter on the export
+    time at the scan); they are saved to the checkpoint folder, as every
+    later step reads them. Each touched grain is rebuilt from all its
+    movements, which all share the grain's batch, so only the document
+    lines of touched batches are joined. The other rows of the months the
+    touched grains lie in are carried unchanged, ``create_date`` included.
     """
     cfg = cfg if cfg.run_ts is not None else cfg.with_run_ts()
+    scratch_root(spark)
     with run_log(spark, log_path, cfg.event_name):
         ins = _resolve(inputs)
-        movements = signed_movements(ins, cfg, extra=("exported_at",))
-        grains = touched_grains(movements, since)
-        fresh = inbound_ledger(ins, cfg, movements.join(grains, _grain_match(movements, grains), "left_semi")
-                               .drop("exported_at"))
+        grains = touched_grains(ins, cfg, since).checkpoint()
+        batches = grains.select(F.col("_g_material_batch").alias("_batch")).where(F.col("_batch").isNotNull()).distinct()
+        scoped = batch_scope(ins, batches)
+        m = signed_movements(scoped, cfg)
+        fresh = inbound_ledger(scoped, cfg, m.join(grains, _grain_match(m, grains), "left_semi"))
         existing = read_stored(spark, target)
         in_range = F.col("date") >= F.lit(cfg.cutoff).cast("date")
         replaced = existing.where(in_range).join(grains, _grain_match(existing, grains), "left_semi")
-        months = {r[0] for r in fresh.select(ledger_month("date").alias(PARTITION))
-                  .unionByName(replaced.select(PARTITION)).distinct().collect() if r[0] is not None}
-        kept = existing.where(F.col(PARTITION).isin(sorted(months)))
-        kept = kept.join(grains, _grain_match(kept, grains) & in_range, "left_anti")
-        rewrite_months(spark, target, kept.drop(PARTITION).unionByName(fresh), months, on_step)
+        old_months = {r[0] for r in replaced.select(PARTITION).distinct().collect() if r[0] is not None}
+
+        def keep(months: set[str]) -> DataFrame:
+            rows = existing.where(F.col(PARTITION).isin(sorted(months)))
+            return rows.join(grains, _grain_match(rows, grains) & in_range, "left_anti").drop(PARTITION)
+
+        rewrite_months(spark, target, fresh, old_months, on_step, carry=keep)

@@ -83,19 +83,27 @@ def stored_months(spark: SparkSession, path: str) -> set[str]:
 
 
 def rewrite_months(spark: SparkSession, target: str, content: DataFrame, also_clear: set[str],
-                   on_step: Step | None = None) -> None:
+                   on_step: Step | None = None,
+                   carry: Callable[[set[str]], DataFrame] | None = None) -> None:
     """Replace the months ``content`` has rows in, and empty the months of ``also_clear`` it has none in.
 
-    ``content`` holds the complete new rows of every month it touches. It is
-    computed once, by the staging write; see the module notes for the
-    staging protocol. ``on_step`` is called after each step (``staged``,
+    ``content`` holds new rows; it is computed once, by the staging write.
+    ``carry``, when given, is called with the months being rewritten (those
+    staged plus ``also_clear``) and returns the existing rows of those months
+    to keep; they are staged next to the new rows. See the module notes for
+    the staging protocol. ``on_step`` is called after each step (``staged``,
     ``published``, ``cleared:<month>``, ``done``).
     """
     step = on_step or (lambda name: None)
     staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     data = f"{staging}/data"
-    staged = _conform(content).withColumn(PARTITION, ledger_month("date"))
-    staged.write.mode("errorifexists").partitionBy(PARTITION).parquet(data)
+
+    def stage(df: DataFrame, mode: str) -> None:
+        _conform(df).withColumn(PARTITION, ledger_month("date")).write.mode(mode).partitionBy(PARTITION).parquet(data)
+
+    stage(content, "errorifexists")
+    if carry is not None:
+        stage(carry(stored_months(spark, data) | set(also_clear)), "append")
     filled = stored_months(spark, data)
     if files.exists(spark, f"{data}/{PARTITION}={NULL_PARTITION}"):
         raise ValueError("ledger rewrite: undated rows cannot replace the undated partition")

@@ -41,10 +41,15 @@ def validate_warehouse_ids(ids) -> list[str]:
     return clean
 
 
-def online_sites(registry: DataFrame) -> DataFrame:
-    """Distinct non-NULL online warehouse ids, as column ``warehouse_id``."""
-    return (registry.where(F.col("enterprise_id").isNotNull())
-            .select(F.col("enterprise_id").alias("warehouse_id")).distinct())
+def online_sites(registry: DataFrame, distinct: bool = True) -> DataFrame:
+    """Non-NULL online warehouse ids, as column ``warehouse_id``.
+
+    ``distinct=False`` skips de-duplication (and its shuffle) where the ids
+    only feed a semi join, which never repeats rows.
+    """
+    sites = (registry.where(F.col("enterprise_id").isNotNull())
+             .select(F.col("enterprise_id").alias("warehouse_id")))
+    return sites.distinct() if distinct else sites
 
 
 def online_ids(registry: DataFrame) -> list[str]:
@@ -64,7 +69,7 @@ def archive_rows(df: DataFrame, registry: DataFrame) -> DataFrame:
     the registry does not duplicate rows (semi join).
     """
     own = df.where(F.col("archive_shard") == F.col("warehouse_id"))
-    sites = online_sites(registry).withColumnRenamed("warehouse_id", "_site")
+    sites = online_sites(registry, distinct=False).withColumnRenamed("warehouse_id", "_site")
     return own.join(F.broadcast(sites), own["archive_shard"] == sites["_site"], "left_semi")
 
 
