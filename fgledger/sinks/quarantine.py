@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _with_status(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("status", T.StringType(), True)])
 
 
 def split_quarantine(spark: SparkSession, checked: DataFrame, target: str,
@@ -17,13 +22,11 @@ def split_quarantine(spark: SparkSession, checked: DataFrame, target: str,
     """
     status = F.when(F.col(reason_col).isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(target)
-    schema = checked.schema.add("status", "string")
-    back = spark.read.schema(schema).parquet(target)
+    back = spark.read.schema(_with_status(checked.schema)).parquet(target)
     return back.where(F.col("status") == "quarantined").drop("status")
 
 
 def accepted_rows(spark: SparkSession, checked_schema, target: str, reason_col: str = "reason") -> DataFrame:
     """The accepted table written by :func:`split_quarantine`."""
-    schema = checked_schema.add("status", "string")
-    back = spark.read.schema(schema).parquet(target)
+    back = spark.read.schema(_with_status(checked_schema)).parquet(target)
     return back.where(F.col("status") == "accepted").drop("status", reason_col)
