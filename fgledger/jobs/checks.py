@@ -118,3 +118,8 @@ def quarantine_raw_dispatch_lines(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "quarantine-dispatch")
     q = split_quarantine(spark, C.dispatch_quarantine_reason(inputs_of(spark, root)), out)
     return q.select("id", "reason")
+
+
+def receipt_export_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per warehouse, receipts exported late and the longest export delay."""
+    return C.export_lag(inputs_of(spark, root))

@@ -17,9 +17,12 @@ from fgledger.functions import parse_shift_id
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame's optimized plan, in bytes."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame's optimized plan, in bytes (None if unavailable)."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return None
     return int(size if isinstance(size, int) else size.toString())
 
 
@@ -30,7 +33,8 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -
     as a shuffle join, which adaptive execution may still turn into a
     broadcast once the real size is known.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def expand_receipts(lines: DataFrame, receipts: DataFrame, how: str = "inner") -> DataFrame:

@@ -347,3 +347,19 @@ def dispatch_quarantine_reason(inputs: LedgerInputs) -> DataFrame:
               .when(F.col("_bad_id").isNotNull(), "pick_without_lot")
               .when(F.col("res_emp_code").isNotNull() & ~is_integer_text("res_emp_code"), "bad_shift_text"))
     return d.select(*inputs.dispatch_lines.columns, reason.alias("reason"))
+
+
+def export_lag(inputs: LedgerInputs, late_after_days: int = 7) -> DataFrame:
+    """Per warehouse, how long receipts took to be exported after they were received.
+
+    ``late_receipts`` counts receipts exported more than ``late_after_days``
+    days after receipt; ``max_lag_days`` is the longest delay. An incremental
+    refresh must look back at least that far to see every late row.
+    """
+    r = inputs.asn_receipts
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("receive_time"), F.col("update_time"))
+    late = F.col("update_time") > F.col("receive_time") + F.make_dt_interval(F.lit(late_after_days))
+    return r.groupBy("warehouse_id").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count(F.when(late, 1)).alias("late_receipts"),
+        (F.max(lag_us).cast("double") / F.lit(86400e6)).alias("max_lag_days"))

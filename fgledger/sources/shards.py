@@ -68,9 +68,11 @@ def archive_rows(df: DataFrame, registry: DataFrame) -> DataFrame:
     ``warehouse_id`` and names an online warehouse. A warehouse listed twice in
     the registry does not duplicate rows (semi join).
     """
+    from fgledger.operators.joins import bounded_broadcast
+
     own = df.where(F.col("archive_shard") == F.col("warehouse_id"))
     sites = online_sites(registry, distinct=False).withColumnRenamed("warehouse_id", "_site")
-    return own.join(F.broadcast(sites), own["archive_shard"] == sites["_site"], "left_semi")
+    return own.join(bounded_broadcast(sites), own["archive_shard"] == sites["_site"], "left_semi")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -7,7 +7,7 @@ properties) are finished goods, P3 is not. Batch B1 is finished output
 planned 2026-01-05 08:00 with a valid work order on Line-1; B2 is trial
 output planned 2026-01-01 with an invalid work order; B3 is planned before
 the cutoff and B4 is rework. Besides the movements that count, every
-reason to drop a movement occurs once.
+reason to drop a movement occurs once. All rows are made up for the tests.
 """
 
 from __future__ import annotations
