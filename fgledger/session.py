@@ -36,9 +36,10 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables of this application.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir``), which on a
-    cluster names shared storage that survives the loss of an executor. Only
-    when the session has none (a local test session) is a fresh local folder
-    created and registered as the checkpoint folder.
+    cluster names shared storage that survives the loss of an executor. Only a
+    local-mode session without one (a test session) gets a fresh local folder
+    registered as its checkpoint folder; on a cluster a missing setting is an
+    error, since a machine-local folder would not survive an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,8 +48,10 @@ def scratch_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fgledger-checkpoints-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
     return sc.getCheckpointDir()
 
 
