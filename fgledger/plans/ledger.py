@@ -82,7 +82,8 @@ def describe_ledger(grains: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig)
     d = d.join(orgs, d["_i_org"] == orgs["_o_id"], "left")
     d = d.join(shifts, d["team_id"] == shifts["_s_id"], "left")
     d = stamp_audit(d, cfg.run_ts, cfg.audit_user, cfg.tenant_id, cfg.audit_flag)
-    return d.select("tier", *[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
+    return d.selectExpr("tier", *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                                  for f in LEDGER_SCHEMA.fields])
 
 
 def inbound_ledger(inputs: LedgerInputs, cfg: LedgerConfig, movements: DataFrame | None = None) -> DataFrame:

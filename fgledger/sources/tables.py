@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fgledger.schemas import INPUT_SCHEMAS
@@ -19,9 +18,7 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     columns in the files are ignored; the result has exactly ``schema``'s
     columns, in its order. A missing path raises before anything runs.
     """
-    return spark.read.schema(schema).parquet(path).select(
-        *[F.col(f.name) for f in schema.fields]
-    )
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

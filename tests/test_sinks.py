@@ -113,3 +113,15 @@ def test_quarantine_split_writes_both_tables(spark, work_dir):
     assert q.count() + acc.count() == total
     assert q.where(F.col("reason").isNull()).count() == 0
     assert set(acc.columns) == set(checked.columns) - {"reason"}
+
+
+def test_command_line_refresh(spark, work_dir):
+    from fgledger.cli import main
+    root = data_dir("sf0.001")
+    main(["refresh", "--exports", root, "--ledger", f"{work_dir}/l", "--log", f"{work_dir}/log",
+          "--run-ts", "2026-09-30T00:00:00"])
+    main(["incremental", "--exports", root, "--ledger", f"{work_dir}/l", "--log", f"{work_dir}/log",
+          "--run-ts", "2026-09-30T00:00:00", "--since", "2026-04-01T00:00:00"])
+    expected = rows_of(inbound_ledger(inputs_of(spark, root), CFG).select(*LEDGER_COLUMNS))
+    assert rows_of(read_ledger(spark, f"{work_dir}/l")) == expected
+    assert [r.status for r in read_run_log(spark, f"{work_dir}/log").collect()] == ["SUCCESS", "SUCCESS"]
