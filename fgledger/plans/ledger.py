@@ -10,8 +10,6 @@ ledger rows instead of on every movement.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +107,3 @@ def audit_stamped(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     return stamp_audit(ledger_grain_sums(inputs, cfg), cfg.run_ts, cfg.audit_user,
                        cfg.tenant_id, cfg.audit_flag)
 
-
-def ledger_run_ts(cfg: LedgerConfig) -> dt.datetime:
-    return _run_cfg(cfg).run_ts
