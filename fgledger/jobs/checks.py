@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fgledger.jobs.common import inputs_of, job_config
 from fgledger.plans import checks as C

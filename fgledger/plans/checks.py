@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fgledger.config import LedgerConfig
 from fgledger.functions import in_codes, is_integer_text, normalize_code, parse_shift_id
-from fgledger.operators.filters import counted_receipt_lines, own_shard, qualifying_batches
+from fgledger.operators.filters import counted_receipt_lines, qualifying_batches
 from fgledger.operators.joins import bounded_broadcast, expand_picks, lookup_area
 from fgledger.plans.movements import enrich_legs, fg_items, return_legs
 from fgledger.sources.shards import online_sites

@@ -40,12 +40,11 @@ from fgledger.operators.joins import (
 from fgledger.schemas import MOVEMENT_SCHEMA
 from fgledger.sources.tables import LedgerInputs
 
-# The narrow shape both directions are reduced to before enrichment.
-LEG_COLUMNS = (
-    "direction", "tier", "company_id", "material_batch", "plan_begin_date",
-    "workorder_type", "production_line", "item_code", "item_owner", "org_code",
-    "area_code", "area_owner", "shift_text", "quantity", "exported_at", "line_area",
-)
+# The narrow shape both directions are reduced to before enrichment:
+# direction, tier, company_id, material_batch, plan_begin_date, workorder_type,
+# production_line, item_code, item_owner, org_code, area_code, area_owner,
+# shift_text, quantity, exported_at (export time) and line_area (area typed
+# on the document).
 MOVEMENT_COLUMNS = tuple(f.name for f in MOVEMENT_SCHEMA.fields)
 
 

@@ -23,7 +23,7 @@ from fgledger.schemas import INPUT_SCHEMAS, SHARDED_TABLES
 from fgledger.sinks.ledger_table import PARTITION, read_stored, replace_range, rewrite_months
 from fgledger.sinks.run_log import run_log
 from fgledger.sources.shards import online_ids, scan_live, scan_shards
-from fgledger.sources.tables import LedgerInputs, load_inputs, scan_table
+from fgledger.sources.tables import LedgerInputs, scan_table
 
 Inputs = LedgerInputs | Callable[[], LedgerInputs]
 

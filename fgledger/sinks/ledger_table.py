@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -45,6 +46,7 @@ STORED_SCHEMA = T.StructType(list(LEDGER_SCHEMA.fields) + [T.StructField("tier",
 _FILE_SCHEMA = T.StructType(list(STORED_SCHEMA.fields) + [T.StructField(PARTITION, T.StringType(), True)])
 
 Step = Callable[[str], None]
+_log = logging.getLogger(__name__)
 
 
 def _conform(df: DataFrame) -> DataFrame:
@@ -82,6 +84,17 @@ def stored_months(spark: SparkSession, path: str) -> set[str]:
             if d.startswith(prefix) and d[len(prefix):] != NULL_PARTITION}
 
 
+def leftover_stagings(spark: SparkSession, target: str) -> dict[str, bool]:
+    """Staged copies left by earlier runs that stopped: id -> whether it was complete.
+
+    None of them is ever published: a rerun stages its own result again from
+    the ledger as it is now. They were made by other runs, so they are left
+    in place.
+    """
+    root = f"{target.rstrip('/')}/_staging"
+    return {d: files.exists(spark, f"{root}/{d}/_MANIFEST") for d in files.child_dirs(spark, root)}
+
+
 def rewrite_months(spark: SparkSession, target: str, content: DataFrame, also_clear: set[str],
                    on_step: Step | None = None,
                    carry: Callable[[set[str]], DataFrame] | None = None) -> None:
@@ -95,6 +108,9 @@ def rewrite_months(spark: SparkSession, target: str, content: DataFrame, also_cl
     ``published``, ``cleared:<month>``, ``done``).
     """
     step = on_step or (lambda name: None)
+    for old, complete in leftover_stagings(spark, target).items():
+        _log.warning("ledger %s: discarding %s staged result %s of an earlier run",
+                     target, "complete" if complete else "partial", old)
     staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     data = f"{staging}/data"
 

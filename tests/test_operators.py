@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from fgledger.functions import qualified_quantity, signed_quantity, weighted_quantity
 from fgledger.operators.aggregate import carry_attributes, finish_representative, representative_aggs

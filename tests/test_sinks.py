@@ -125,3 +125,22 @@ def test_command_line_refresh(spark, work_dir):
     expected = rows_of(inbound_ledger(inputs_of(spark, root), CFG).select(*LEDGER_COLUMNS))
     assert rows_of(read_ledger(spark, f"{work_dir}/l")) == expected
     assert [r.status for r in read_run_log(spark, f"{work_dir}/log").collect()] == ["SUCCESS", "SUCCESS"]
+
+
+def test_stopped_staging_is_detected_and_never_published(spark, ledger, work_dir):
+    from fgledger.sinks.ledger_table import leftover_stagings
+
+    class Stop(Exception):
+        pass
+
+    def stop(step):
+        if step == "staged":
+            raise Stop()
+
+    target = f"{work_dir}/ledger"
+    with pytest.raises(Stop):
+        replace_range(spark, ledger, target, dt.date(2026, 1, 1), on_step=stop)
+    assert read_ledger(spark, target).count() == 0
+    assert list(leftover_stagings(spark, target).values()) == [True]
+    replace_range(spark, ledger, target, dt.date(2026, 1, 1))
+    assert rows_of(read_ledger(spark, target)) == rows_of(ledger.select(*LEDGER_COLUMNS))
