@@ -99,3 +99,8 @@ def stamp_audit(df: DataFrame, run_ts: dt.datetime, user: str = "rbac_user_super
         "update_user": F.lit(user),
         "update_date": ts_null,
     })
+
+
+def project_movement(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
+    """Rename and compute a source's columns into the common movement shape, in mapping order."""
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()])

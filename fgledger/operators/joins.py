@@ -175,3 +175,19 @@ def lookup_area(df: DataFrame, areas: DataFrame, warehouse_col: str, area_col: s
     cond = ((df[warehouse_col] == a["_a_org"]) & (df[warehouse_col] == a["_a_wh"])
             & (df[area_col] == a["_a_code"]) & (df[owner_col] == a["_a_owner"]))
     return df.join(a, cond, "left").drop("_a_org", "_a_wh", "_a_code", "_a_owner")
+
+
+def join_header_lines(header: DataFrame, lines: DataFrame, keys: list[tuple[str, str]], where=None) -> DataFrame:
+    """Attach document header columns to its lines, keeping headers that pass ``where``.
+
+    For exports that ship headers apart from lines: ``keys`` pairs a line
+    column with a header column (for example ``("asn_id", "id")`` and
+    ``("warehouse_id", "warehouse_id")``). Header columns are prefixed ``h_``.
+    """
+    h = header.where(where) if where is not None else header
+    h = h.select(*[F.col(c).alias(f"h_{c}") for c in h.columns])
+    cond = None
+    for line_col, head_col in keys:
+        c = lines[line_col] == h[f"h_{head_col}"]
+        cond = c if cond is None else cond & c
+    return lines.join(h, cond, "inner")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fgledger.config import LedgerConfig
 from fgledger.functions import qualified_quantity, signed_quantity, tier_of, weighted_quantity
+from fgledger.operators.aggregate import project_movement, union_movements
 from fgledger.operators.filters import (
     counted_receipt_lines,
     filter_codes,
@@ -69,22 +70,24 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
     cond = ((r["asn_detail_id"] == lines["line_id"]) & (r["warehouse_id"] == lines["line_wh"])
             & r["archive_shard"].eqNullSafe(lines["line_shard"]))
     joined = r.join(lines, cond, "inner")
-    return joined.select(
-        F.lit("receipt").alias("direction"),
-        tier_of("archive_shard").alias("tier"),
-        F.col("warehouse_id").alias("company_id"),
-        F.col("incoming_batch").alias("material_batch"),
-        "plan_begin_date", "workorder_type", "production_line",
-        "item_code",
-        F.col("cargo_owner_code").alias("item_owner"),
-        F.col("line_owner").alias("org_code"),
-        F.col("lot_att02").alias("area_code"),
-        F.col("cargo_owner_code").alias("area_owner"),
-        F.col("lot_att23").alias("shift_text"),
-        signed_quantity("receive_qty", outbound=False).alias("quantity"),
-        F.col("update_time").alias("exported_at"),
-        F.col("lot_att02").alias("line_area"),
-    )
+    return project_movement(joined, {
+        "direction": F.lit("receipt"),
+        "tier": tier_of("archive_shard"),
+        "company_id": "warehouse_id",
+        "material_batch": "incoming_batch",
+        "plan_begin_date": "plan_begin_date",
+        "workorder_type": "workorder_type",
+        "production_line": "production_line",
+        "item_code": "item_code",
+        "item_owner": "cargo_owner_code",
+        "org_code": "line_owner",
+        "area_code": "lot_att02",
+        "area_owner": "cargo_owner_code",
+        "shift_text": "lot_att23",
+        "quantity": signed_quantity("receive_qty", outbound=False),
+        "exported_at": "update_time",
+        "line_area": "lot_att02",
+    })
 
 
 def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFrame | None = None) -> DataFrame:
@@ -105,22 +108,24 @@ def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFra
     picks = expand_picks(lines, [c for c in lines.columns if c != "picks"])
     lots = semi_join_registry(own_shard(inputs.stock_lots), inputs.site_registry)
     picked = join_lot_attributes(picks, lots, "inner")
-    return picked.select(
-        F.lit("return").alias("direction"),
-        tier_of("archive_shard").alias("tier"),
-        F.col("warehouse_id").alias("company_id"),
-        F.col("erp_lot").alias("material_batch"),
-        "plan_begin_date", "workorder_type", "production_line",
-        "item_code",
-        F.col("cargo_owner_code").alias("item_owner"),
-        F.col("cargo_owner_code").alias("org_code"),
-        F.col("lot_area").alias("area_code"),
-        F.col("lot_owner").alias("area_owner"),
-        F.col("res_emp_code").alias("shift_text"),
-        signed_quantity("pick_qty", outbound=True).alias("quantity"),
-        F.col("create_time").alias("exported_at"),
-        F.col("lot_att02").alias("line_area"),
-    )
+    return project_movement(picked, {
+        "direction": F.lit("return"),
+        "tier": tier_of("archive_shard"),
+        "company_id": "warehouse_id",
+        "material_batch": "erp_lot",
+        "plan_begin_date": "plan_begin_date",
+        "workorder_type": "workorder_type",
+        "production_line": "production_line",
+        "item_code": "item_code",
+        "item_owner": "cargo_owner_code",
+        "org_code": "cargo_owner_code",
+        "area_code": "lot_area",
+        "area_owner": "lot_owner",
+        "shift_text": "res_emp_code",
+        "quantity": signed_quantity("pick_qty", outbound=True),
+        "exported_at": "create_time",
+        "line_area": "lot_att02",
+    })
 
 
 def fg_items(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
@@ -184,7 +189,7 @@ def signed_movements(inputs: LedgerInputs, cfg: LedgerConfig,
     Nothing is de-duplicated: repeated source rows and work-order fan-out
     count as often as they occur, which the ledger totals depend on.
     """
-    legs = receipt_legs(inputs, cfg, receipts).unionByName(return_legs(inputs, cfg, dispatch_lines))
+    legs = union_movements(receipt_legs(inputs, cfg, receipts), return_legs(inputs, cfg, dispatch_lines))
     return enrich_legs(legs, inputs, cfg, extra)
 
 

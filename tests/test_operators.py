@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from fgledger.functions import qualified_quantity, signed_quantity, weighted_quantity
 from fgledger.operators.aggregate import carry_attributes, finish_representative, representative_aggs
@@ -58,3 +59,14 @@ def test_registry_semi_join_never_repeats_rows(spark):
     rows = spark.createDataFrame([("W1",), ("W1",), ("W2",), ("W3",), (None,)], "warehouse_id string")
     reg = spark.createDataFrame([("W1",), ("W1",), (None,), ("W2 ",)], "enterprise_id string")
     assert sorted(r[0] for r in semi_join_registry(rows, reg).collect()) == ["W1", "W1"]
+
+
+def test_header_fields_join_lines(spark):
+    from fgledger.operators.joins import join_header_lines
+    header = spark.createDataFrame([(1, "W1", "WGRK"), (2, "W1", "CGRK"), (1, "W2", "WGRK")],
+                                   "id long, warehouse_id string, type_id string")
+    lines = spark.createDataFrame([(10, 1, "W1"), (11, 2, "W1"), (12, 1, "W3")],
+                                  "id long, asn_id long, warehouse_id string")
+    out = join_header_lines(header, lines, [("asn_id", "id"), ("warehouse_id", "warehouse_id")],
+                            F.col("type_id").isin("WGRK", "CJ_RK_OTHER"))
+    assert [(r.id, r.h_type_id) for r in out.collect()] == [(10, "WGRK")]
