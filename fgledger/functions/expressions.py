@@ -6,6 +6,8 @@ code generation; none calls Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,17 @@ def qualified_quantity(qty: ColumnOrName, flag: ColumnOrName, qualified: str = "
     return F.when(_col(flag) == F.lit(qualified), _col(qty)).otherwise(F.lit(0))
 
 
+def timestamp_ntz_lit(value: dt.datetime | dt.date) -> Column:
+    """A timestamp-without-zone literal (a date means its midnight).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ledger_day(ts: ColumnOrName) -> Column:
     """Calendar day of a timestamp without zone."""
     return F.to_date(_col(ts))

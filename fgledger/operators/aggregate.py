@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fgledger.functions import ledger_day
+from fgledger.functions import ledger_day, timestamp_ntz_lit
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -43,7 +43,7 @@ def _order_code(plan_col: str, type_col: str, types: tuple[str, ...]) -> Column:
     rank = F.lit(None).cast("bigint")
     for i, t in enumerate(ranked):
         rank = F.when(F.col(type_col) == F.lit(t), F.lit(i).cast("bigint")).otherwise(rank)
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(plan_col))
+    micros = F.timestamp_diff("MICROSECOND", timestamp_ntz_lit(_EPOCH), F.col(plan_col))
     return micros * F.lit(len(ranked)).cast("bigint") + rank
 
 
@@ -95,7 +95,7 @@ def stamp_audit(df: DataFrame, run_ts: dt.datetime, user: str = "rbac_user_super
         "using_date": ts_null,
         "tenant_id": F.lit(tenant),
         "create_user": F.lit(user),
-        "create_date": F.lit(run_ts).cast("timestamp_ntz"),
+        "create_date": timestamp_ntz_lit(run_ts),
         "update_user": F.lit(user),
         "update_date": ts_null,
     })

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fgledger.functions import in_codes
+from fgledger.functions import in_codes, timestamp_ntz_lit
 from fgledger.operators.joins import bounded_broadcast
 from fgledger.sources.shards import online_sites
 
@@ -31,9 +31,7 @@ def filter_since(df: DataFrame, column: str, cutoff: dt.date | dt.datetime) -> D
 
     The bound is a literal, so it reaches the Parquet scan as a pushed filter.
     """
-    if not isinstance(cutoff, dt.datetime):
-        cutoff = dt.datetime.combine(cutoff, dt.time())
-    return df.where(F.col(column) >= F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col(column) >= timestamp_ntz_lit(cutoff))
 
 
 def semi_join_registry(df: DataFrame, registry: DataFrame, key: str = "warehouse_id") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fgledger.config import LedgerConfig
-from fgledger.functions import in_codes, is_integer_text, normalize_code, parse_shift_id
+from fgledger.functions import in_codes, is_integer_text, normalize_code, parse_shift_id, timestamp_ntz_lit
 from fgledger.operators.filters import counted_receipt_lines, qualifying_batches
 from fgledger.operators.joins import bounded_broadcast, expand_picks, lookup_area
 from fgledger.plans.movements import enrich_legs, fg_items, return_legs
@@ -146,7 +146,7 @@ def unplanned_batches(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
 def workorder_mix(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     """Work orders, batches, recent and valid orders per work-order type."""
     b = inputs.batch_workorders
-    since = F.col("plan_begin_date") >= F.lit(cfg.cutoff_ts()).cast("timestamp_ntz")
+    since = F.col("plan_begin_date") >= timestamp_ntz_lit(cfg.cutoff)
     return b.groupBy("workorder_type").agg(
         F.count(F.lit(1)).alias("workorders"),
         F.countDistinct("material_batch").alias("batches"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fgledger.config import LedgerConfig
+from fgledger.functions import timestamp_ntz_lit
 from fgledger.plans.ledger import TIER_GRAIN, inbound_ledger
 from fgledger.plans.movements import signed_movements
 from fgledger.session import scratch_root
@@ -79,7 +80,7 @@ def changed_inputs(inputs: LedgerInputs, since: dt.datetime) -> LedgerInputs:
     Receipts count as exported at ``update_time``, return lines at
     ``create_time``; both filters reach the Parquet scans.
     """
-    t = F.lit(since).cast("timestamp_ntz")
+    t = timestamp_ntz_lit(since)
     return inputs.with_tables(asn_receipts=inputs.asn_receipts.where(F.col("update_time") > t),
                               dispatch_lines=inputs.dispatch_lines.where(F.col("create_time") > t))
 

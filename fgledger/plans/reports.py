@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fgledger.config import LedgerConfig
+from fgledger.functions import timestamp_ntz_lit
 from fgledger.operators.joins import bounded_broadcast
 from fgledger.plans.ledger import MEASURES, TIER_GRAIN, grain_sums, inbound_ledger
 from fgledger.plans.movements import signed_movements
@@ -155,7 +156,7 @@ def late_rows_delta(inputs: LedgerInputs, cfg: LedgerConfig, as_of: dt.datetime)
     with no movement in the earlier state has no earlier quantity.
     """
     m = signed_movements(inputs, cfg, extra=("exported_at",))
-    before = (F.col("direction") == "return") | (F.col("exported_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    before = (F.col("direction") == "return") | (F.col("exported_at") <= timestamp_ntz_lit(as_of))
     g = m.groupBy(*TIER_GRAIN).agg(
         F.sum(F.when(before, F.col("quantity"))).cast("decimal(28,4)").alias("quantity_before"),
         F.sum("quantity").cast("decimal(28,4)").alias("quantity_after"))

@@ -189,3 +189,14 @@ def test_table_schema_is_fixed(spark, work_dir):
     spark.createDataFrame([("x",)], "id string").write.parquet(f"{work_dir}/bad")
     with pytest.raises(Exception):
         scan_table(spark, f"{work_dir}/bad", StructType([StructField("id", LongType())])).collect()
+
+
+def test_session_time_zone_does_not_shift_dates(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert ledger_summary(inbound_ledger(standard_case().inputs(spark), CFG)) == EXPECTED
+        row = live_ledger(standard_case().inputs(spark), CFG).limit(1).collect()[0]
+        assert row.create_date == RUN
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
