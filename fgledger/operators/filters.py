@@ -34,14 +34,20 @@ def filter_since(df: DataFrame, column: str, cutoff: dt.date | dt.datetime) -> D
     return df.where(F.col(column) >= timestamp_ntz_lit(cutoff))
 
 
-def semi_join_registry(df: DataFrame, registry: DataFrame, key: str = "warehouse_id") -> DataFrame:
+def registry_sites(registry: DataFrame) -> DataFrame:
+    """The registry's non-NULL ids as ``_online_site``, marked for broadcast when small."""
+    return bounded_broadcast(online_sites(registry, distinct=False).withColumnRenamed("warehouse_id", "_online_site"))
+
+
+def semi_join_registry(df: DataFrame, registry: DataFrame, key: str = "warehouse_id",
+                       sites: DataFrame | None = None) -> DataFrame:
     """Keep rows of online warehouses; a warehouse listed twice does not repeat rows.
 
     The registry lists one row per warehouse, so it is broadcast when its
-    size estimate is small; NULL registry rows match nothing.
+    size estimate is small; NULL registry rows match nothing. ``sites`` may
+    pass :func:`registry_sites` built once for several joins.
     """
-    sites = online_sites(registry, distinct=False).withColumnRenamed("warehouse_id", "_online_site")
-    sites = bounded_broadcast(sites)
+    sites = registry_sites(registry) if sites is None else sites
     return df.join(sites, df[key] == sites["_online_site"], "left_semi")
 
 

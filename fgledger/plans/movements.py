@@ -26,6 +26,7 @@ from fgledger.operators.filters import (
     filter_codes,
     own_shard,
     qualifying_batches,
+    registry_sites,
     semi_join_registry,
 )
 from fgledger.operators.joins import (
@@ -49,22 +50,29 @@ from fgledger.sources.tables import LedgerInputs
 MOVEMENT_COLUMNS = tuple(f.name for f in MOVEMENT_SCHEMA.fields)
 
 
-def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame | None = None) -> DataFrame:
+def _shared(inputs: LedgerInputs, cfg: LedgerConfig) -> tuple[DataFrame, DataFrame]:
+    """Qualifying work orders and online sites, built once for both legs."""
+    return (qualifying_batches(inputs.batch_workorders, cfg.cutoff, cfg.workorder_types),
+            registry_sites(inputs.site_registry))
+
+
+def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame | None = None,
+                 shared: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Counted receipts of online warehouses with their qualifying work orders.
 
     The organisation is found by the line's owner, item and area by the
     receipt's owner, as the source systems record them.
     """
     receipts = inputs.asn_receipts if receipts is None else receipts
-    batches = qualifying_batches(inputs.batch_workorders, cfg.cutoff, cfg.workorder_types)
+    batches, sites = shared or _shared(inputs, cfg)
     lines = semi_join_registry(own_shard(counted_receipt_lines(inputs.asn_lines, cfg.receipt_types)),
-                               inputs.site_registry)
+                               inputs.site_registry, sites=sites)
     lines = join_batch_orders(
         lines.select(F.col("id").alias("line_id"), F.col("warehouse_id").alias("line_wh"),
                      F.col("archive_shard").alias("line_shard"), "incoming_batch",
                      F.col("cargo_owner_code").alias("line_owner")),
         batches, "incoming_batch", cfg.valid_flag)
-    r = semi_join_registry(own_shard(receipts), inputs.site_registry).select(
+    r = semi_join_registry(own_shard(receipts), inputs.site_registry, sites=sites).select(
         "asn_detail_id", "warehouse_id", "archive_shard", "item_code", "cargo_owner_code",
         "receive_qty", "lot_att02", "lot_att23", "update_time")
     cond = ((r["asn_detail_id"] == lines["line_id"]) & (r["warehouse_id"] == lines["line_wh"])
@@ -90,7 +98,8 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
     })
 
 
-def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFrame | None = None) -> DataFrame:
+def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFrame | None = None,
+                shared: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Picked quantities of completion returns, negated, with their work orders.
 
     The quantity is the pick's, not the line's; the area and its owner come
@@ -98,15 +107,15 @@ def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFra
     drop out.
     """
     dispatch_lines = inputs.dispatch_lines if dispatch_lines is None else dispatch_lines
-    batches = qualifying_batches(inputs.batch_workorders, cfg.cutoff, cfg.workorder_types)
+    batches, sites = shared or _shared(inputs, cfg)
     lines = semi_join_registry(
         own_shard(filter_codes(dispatch_lines, {"receipt_large_category_code": cfg.return_categories})),
-        inputs.site_registry,
+        inputs.site_registry, sites=sites,
     ).select("warehouse_id", "archive_shard", "erp_lot", "item_code", "cargo_owner_code",
              "res_emp_code", "picks", "create_time", "lot_att02")
     lines = join_batch_orders(lines, batches, "erp_lot", cfg.valid_flag)
     picks = expand_picks(lines, [c for c in lines.columns if c != "picks"])
-    lots = semi_join_registry(own_shard(inputs.stock_lots), inputs.site_registry)
+    lots = semi_join_registry(own_shard(inputs.stock_lots), inputs.site_registry, sites=sites)
     picked = join_lot_attributes(picks, lots, "inner")
     return project_movement(picked, {
         "direction": F.lit("return"),
@@ -189,7 +198,9 @@ def signed_movements(inputs: LedgerInputs, cfg: LedgerConfig,
     Nothing is de-duplicated: repeated source rows and work-order fan-out
     count as often as they occur, which the ledger totals depend on.
     """
-    legs = union_movements(receipt_legs(inputs, cfg, receipts), return_legs(inputs, cfg, dispatch_lines))
+    shared = _shared(inputs, cfg)
+    legs = union_movements(receipt_legs(inputs, cfg, receipts, shared),
+                           return_legs(inputs, cfg, dispatch_lines, shared))
     return enrich_legs(legs, inputs, cfg, extra)
 
 
