@@ -23,6 +23,7 @@ from fgledger.config import LedgerConfig
 from fgledger.plans.ledger import MEASURES, TIER_GRAIN
 from fgledger.plans.movements import MOVEMENT_COLUMNS, enrich_legs, receipt_legs, return_legs
 from fgledger.schemas import INPUT_SCHEMAS, LEDGER_SCHEMA
+from fgledger.sinks import files
 from fgledger.sources.tables import LedgerInputs
 
 _TYPES = {f.name: f.dataType for f in LEDGER_SCHEMA.fields}
@@ -79,9 +80,47 @@ def start_totals(totals: DataFrame, path: str, checkpoint: str, available_now: b
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def current_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The latest total of each grain from the changelog written by :func:`start_totals`."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*TIER_GRAIN).agg(
-        F.max_by(F.struct(*MEASURES), F.col("batch_id")).alias("_m"))
+def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> int | None:
+    if not snapshots:
+        return None
+    ids = [int(d.split("=", 1)[1]) for d in files.child_dirs(spark, snapshots) if d.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def current_totals(spark: SparkSession, path: str, snapshots: str | None = None) -> DataFrame:
+    """The latest total of each grain from the changelog written by :func:`start_totals`.
+
+    With ``snapshots`` (written by :func:`snapshot_totals`), the newest
+    snapshot is combined with the batches after it only; older batch
+    folders are pruned from the scan, so reading stays bounded by the changes
+    since the last snapshot.
+    """
+    return _latest(spark, spark.read.parquet(path), snapshots)
+
+
+def _latest(spark: SparkSession, log: DataFrame, snapshots: str | None) -> DataFrame:
+    """Latest totals per grain from changelog rows and the newest snapshot before them."""
+    upto = _latest_snapshot(spark, snapshots)
+    if upto is not None:
+        base = spark.read.parquet(f"{snapshots}/upto={upto}").withColumn(
+            "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+        log = log.where(F.col("batch_id") > upto).unionByName(base)
+    latest = log.groupBy(*TIER_GRAIN).agg(F.max_by(F.struct(*MEASURES), F.col("batch_id")).alias("_m"))
     return latest.select(*TIER_GRAIN, *[F.col(f"_m.{m}").cast(_TYPES[m]).alias(m) for m in MEASURES])
+
+
+def snapshot_totals(spark: SparkSession, path: str, snapshots: str) -> int | None:
+    """Write the current totals as ``<snapshots>/upto=<last batch>``; returns that batch id.
+
+    Run it now and then beside a long-running stream; readers then skip the
+    batch folders the snapshot covers.
+    """
+    batches = [int(d.split("=", 1)[1]) for d in files.child_dirs(spark, path) if d.startswith("batch_id=")]
+    if not batches:
+        return None
+    last = max(batches)
+    if last == _latest_snapshot(spark, snapshots):
+        return last
+    log = spark.read.parquet(path).where(F.col("batch_id") <= last)
+    _latest(spark, log, snapshots).write.mode("errorifexists").parquet(f"{snapshots}/upto={last}")
+    return last

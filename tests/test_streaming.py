@@ -67,7 +67,14 @@ def test_ledger_totals_stream_with_restart(spark, work_dir):
         S.start_totals(S.stream_grain_totals(r, d, inputs, CFG), out, ckpt).awaitTermination()
 
     run()
+    snaps = f"{work_dir}/snapshots"
+    first = S.snapshot_totals(spark, out, snaps)
+    assert first is not None
     _move(spark, r_chunks[2:], rin)
     _move(spark, d_chunks[1:], din)
     run()
-    assert rows_of(S.current_totals(spark, out)) == rows_of(ledger_grain_sums(inputs, CFG))
+    expected = rows_of(ledger_grain_sums(inputs, CFG))
+    assert rows_of(S.current_totals(spark, out)) == expected
+    assert rows_of(S.current_totals(spark, out, snaps)) == expected
+    assert S.snapshot_totals(spark, out, snaps) > first
+    assert rows_of(S.current_totals(spark, out, snaps)) == expected
