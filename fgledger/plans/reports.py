@@ -178,3 +178,29 @@ def approx_qty_quantiles(inputs: LedgerInputs, accuracy: int = 10000) -> DataFra
     g = inputs.asn_receipts.groupBy("warehouse_id").agg(F.count("receive_qty").alias("receipts"), q.alias("_q"))
     return g.select("warehouse_id", "receipts", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p90"))
+
+
+def month_reconciliation(stored: DataFrame, fresh: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Per tier and ledger month from the cutoff on: stored ledger rows against a fresh build.
+
+    ``stored`` is the ledger table as read with its tier (see
+    :func:`fgledger.sinks.ledger_table.read_stored`), ``fresh`` a ledger built
+    now (:func:`fgledger.plans.ledger.inbound_ledger`). ``in_step`` is false
+    where row counts or net quantity differ, i.e. where a refresh would
+    change the month. Both sides are reduced by one aggregation over their
+    union, so no join is needed.
+    """
+    since = F.col("date") >= F.lit(cutoff).cast("date")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.where(since).select("tier", F.trunc("date", "month").alias("month"), "quantity",
+                                      F.lit(name).alias("_side"))
+
+    both = side(stored, "stored").unionByName(side(fresh, "fresh"))
+    g = both.groupBy("tier", "month").agg(
+        F.count(F.when(F.col("_side") == "stored", 1)).alias("stored_rows"),
+        F.count(F.when(F.col("_side") == "fresh", 1)).alias("fresh_rows"),
+        F.sum(F.when(F.col("_side") == "stored", F.col("quantity"))).cast(D38).alias("stored_quantity"),
+        F.sum(F.when(F.col("_side") == "fresh", F.col("quantity"))).cast(D38).alias("fresh_quantity"))
+    in_step = (F.col("stored_rows") == F.col("fresh_rows")) & F.col("stored_quantity").eqNullSafe(F.col("fresh_quantity"))
+    return g.withColumn("in_step", in_step)

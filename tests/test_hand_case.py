@@ -200,3 +200,19 @@ def test_session_time_zone_does_not_shift_dates(spark):
         assert row.create_date == RUN
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_month_reconciliation_flags_changed_month(spark, work_dir):
+    from fgledger.plans.reports import month_reconciliation
+    from fgledger.sinks.ledger_table import read_stored
+    target, log = f"{work_dir}/ledger", f"{work_dir}/log"
+    refresh_ledger(spark, standard_case().inputs(spark), target, log, CFG)
+    later = standard_case()
+    later.receipt("B1", "P1", 6, "GOOD", "1", shard="W1")   # a late archive receipt
+    got = {(r.tier, r.month): r for r in
+           month_reconciliation(read_stored(spark, target), inbound_ledger(later.inputs(spark), CFG),
+                                CFG.cutoff).collect()}
+    jan = dt.date(2026, 1, 1)
+    assert got[("live", jan)].in_step and got[("live", jan)].stored_rows == 4
+    arch = got[("archive", jan)]
+    assert not arch.in_step and (arch.stored_quantity, arch.fresh_quantity) == (q(7), q(13))
