@@ -11,6 +11,12 @@ run at the scan; each document line is attributed to its qualifying work
 orders before the large receipt join, so receipts of batches planned before
 the cutoff never reach that shuffle; the finished-goods material join drops
 rows before the optional lookups add columns.
+
+A leg (one direction before enrichment) has: direction, tier, company_id,
+material_batch, plan_begin_date, workorder_type, production_line,
+item_code, item_owner, org_code, area_code, area_owner, shift_text,
+quantity, exported_at (export time of the source row) and line_area (the
+area typed on the document).
 """
 
 from __future__ import annotations
@@ -42,11 +48,7 @@ from fgledger.operators.joins import (
 from fgledger.schemas import MOVEMENT_SCHEMA
 from fgledger.sources.tables import LedgerInputs
 
-# The narrow shape both directions are reduced to before enrichment:
-# direction, tier, company_id, material_batch, plan_begin_date, workorder_type,
-# production_line, item_code, item_owner, org_code, area_code, area_owner,
-# shift_text, quantity, exported_at (export time) and line_area (area typed
-# on the document).
+# Columns of an enriched movement, in output order.
 MOVEMENT_COLUMNS = tuple(f.name for f in MOVEMENT_SCHEMA.fields)
 
 
