@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fgledger.config import LedgerConfig
 from fgledger.functions import timestamp_ntz_lit
 from fgledger.operators.joins import bounded_broadcast
-from fgledger.plans.ledger import MEASURES, TIER_GRAIN, grain_sums, inbound_ledger
+from fgledger.plans.ledger import MEASURES, TIER_GRAIN, aggregate_ledger, grain_sums
 from fgledger.plans.movements import signed_movements
 from fgledger.schemas import GRAIN
 from fgledger.sources.tables import LedgerInputs
@@ -25,7 +25,12 @@ D38 = "decimal(38,4)"
 
 
 def _both_tiers(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
-    return inbound_ledger(inputs, cfg)
+    """Ledger rows of both tiers with grain, date and measures only.
+
+    The descriptive lookups of the full ledger are left out: an unused left
+    join is not removed by the optimizer, and these reports need none.
+    """
+    return aggregate_ledger(signed_movements(inputs, cfg), cfg.workorder_types)
 
 
 def top_items(inputs: LedgerInputs, cfg: LedgerConfig, k: int = 10) -> DataFrame:
