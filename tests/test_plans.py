@@ -44,3 +44,12 @@ def test_receipt_scan_reads_only_needed_columns(spark):
     plan = plan_text(receipt_movements(load_inputs(spark, data_dir("sf0.001")), CFG))
     scan = [line for line in plan.splitlines() if "asn_receipts" in line][0]
     assert "receive_time" not in scan
+
+
+def test_tier_filter_reaches_document_scans(spark):
+    from fgledger.plans.ledger import archive_ledger, live_ledger
+    inputs = load_inputs(spark, data_dir("sf0.001"))
+    for build, pushed in ((live_ledger, "IsNull(archive_shard)"), (archive_ledger, "IsNotNull(archive_shard)")):
+        plan = plan_text(build(inputs, CFG))
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "asn_receipts" in line]
+        assert scans and all(pushed in line for line in scans)
