@@ -17,8 +17,9 @@ Writes go through a staged copy under ``<target>/_staging/<run id>/``
 3. the staging copy, made by this run, is removed.
 
 A run stopped at any point leaves every month either as it was or as the
-run meant it, and the ledger readable; a staged copy without a manifest is
-never published. Rerunning the same refresh computes the same content from
+run meant it, and the ledger readable; a staged copy left by a stopped run
+is reported by the next write (see :func:`leftover_stagings`) and never
+published. Rerunning the same refresh computes the same content from
 the ledger as it then is (rows before the cutoff are carried, never taken
 from the new data), so a rerun ends in the state one uninterrupted run
 gives. Publishing is per month, not atomic across months.
