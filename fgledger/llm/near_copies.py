@@ -13,7 +13,7 @@ known part of their sizes. Candidates are found by parity sketches:
   bits than the sets in members, which rules out most other candidates.
 
 What is left is compared on its full sets. Documents with equal sets count as
-one throughout. Of all sets that share a part, each is first compared with one
+one throughout. Of all sets that share a part, each is first compared with two
 of them; only those that are then not yet in one group are compared with each
 other, so a large group of copies needs about as many comparisons as it has members.
 
@@ -147,26 +147,28 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     sketched = table(sketches(docs, size, percent), "sketches")
     first = sketched.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "version")).alias("first")).select("node", "first.*")
     parts = sketched.where("band is not null").select(F.explode("parts").alias("part"), "band", "node")
-    shared = parts.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most").select("part", "least")
+    shared = parts.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
     members = table(parts.join(shared, "part").distinct(), "shared-parts")
-    bits = sketched.where("band is not null").groupBy("node", "band").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+    bits = sketched.where("band is not null").groupBy("node", "band").agg(*(F.first(c).alias(c) for c in ("n_shingles", "bits", "parts")))
     bits = table(bits.join(members.select("node", "band").distinct(), ["node", "band"]), "bits")
 
-    # Compare each set with one of those that share its part.
-    pairs = members.where("node != least").select("least", "node", "band").distinct()
-    near = (pairs.join(bits.alias("x"), (F.col("x.node") == pairs.least) & (F.col("x.band") == pairs.band))
+    # Compare each set with two of those that share its part.
+    pairs = members.select(F.explode(F.array("least", "most")).alias("one"), "node", "band").where("one != node").distinct()
+    near = (pairs.join(bits.alias("x"), (F.col("x.node") == pairs.one) & (F.col("x.band") == pairs.band))
             .join(bits.alias("y"), (F.col("y.node") == pairs.node) & (F.col("y.band") == pairs.band))
-            .where(_close(percent)).select(pairs.least.alias("a"), pairs.node.alias("b")).distinct())
+            .where(_close(percent)).select(F.least("one", pairs.node).alias("a"), F.greatest("one", pairs.node).alias("b")).distinct())
     links = table(_verified(table(near, "candidates"), docs, first, size, percent), "links")
     groups = table(components(links), "groups")
 
     # Compare those with each other that share a part but are in different groups yet.
+    # Sets that share several parts meet in the first of them only.
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_parts = (placed.where("node != least").groupBy("part").agg(F.min("component").alias("p"), F.max("component").alias("q"))
+    open_parts = (placed.where("node != least and node != most").groupBy("part").agg(F.min("component").alias("p"), F.max("component").alias("q"))
                   .where("p != q").select("part"))
-    rest = table(placed.where("node != least").join(open_parts, "part").join(bits, ["node", "band"]), "open-parts")
+    rest = table(placed.where("node != least and node != most").join(open_parts, "part").join(bits, ["node", "band"]), "open-parts")
     more = (rest.alias("x").join(rest.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("x.node") < F.col("y.node"))
-                                 & (F.col("x.component") != F.col("y.component")) & _close(percent))
+                                 & (F.col("x.component") != F.col("y.component")) & _close(percent)
+                                 & (F.array_min(F.array_intersect("x.parts", "y.parts")) == F.col("x.part")))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = table(more, "candidates")
     if not more.isEmpty():
