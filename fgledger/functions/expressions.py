@@ -16,7 +16,7 @@ ColumnOrName = Column | str
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
 # Optional minus sign followed by ASCII digits: the accepted form of a typed shift id.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 WITH before AS (
     SELECT tier, company_id, material_id, material_batch, production_line, team_id, org_code,
            allow_val_range, allow_val_range1, CAST(sum(quantity) AS DECIMAL(28, 4)) AS quantity
-    FROM (SELECT * FROM {{_receipt_movements_asof}} UNION ALL SELECT * FROM {{return_movements}})
+    FROM {{_goods_valued}} WHERE direction = 'return' OR exported <= TIMESTAMP '2026-04-01 00:00:00'
     GROUP BY ALL
 ), after AS (
     SELECT tier, company_id, material_id, material_batch, production_line, team_id, org_code,

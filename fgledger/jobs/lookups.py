@@ -26,7 +26,7 @@ from fgledger.operators.joins import (
     lookup_org,
     lookup_properties,
 )
-from fgledger.sources.shards import archive_rows
+from fgledger.sources.shards import archive_of_all_sites
 
 
 def receipt_area_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +159,7 @@ def counted_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     return counted_lines(i.asn_lines, cfg.receipt_types)
 
 
-def read_archive_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Archive rows of the receipt lines of online warehouses, each from its own shard."""
+def read_archive_shards(spark: SparkSession, root: str, table: str = "asn_lines", on_missing: str = "fail") -> DataFrame:
+    """Archive rows of a document table of online warehouses, each from its own shard."""
     i = inputs_of(spark, root)
-    return archive_rows(i.asn_lines, i.site_registry).select("archive_shard", "warehouse_id")
+    return archive_of_all_sites(i.table(table), i.site_registry, on_missing).select("archive_shard", "warehouse_id")

@@ -1,49 +1 @@
--- Positive movements: every counted receipt of an online warehouse, once per
--- qualifying work order of its batch, enriched like the ledger enriches it.
--- Written with the lookups as LEFT JOINs and the row-dropping tests in the
--- JOIN conditions, independently of the DataFrame plan.
-SELECT
-    CASE WHEN l.archive_shard IS NULL THEN 'live' ELSE 'archive' END AS tier,
-    l.warehouse_id AS company_id,
-    i.id AS material_id,
-    l.incoming_batch AS material_batch,
-    CASE WHEN b.validflag = '1' THEN b.region_name END AS production_line,
-    s.id AS team_id,
-    l.cargo_owner_code AS org_code,
-    pc.allow_val_range AS allow_val_range,
-    pp.allow_val_range AS allow_val_range1,
-    r.receive_qty AS quantity,
-    CAST(r.receive_qty * c.hourly_output AS DECIMAL(29, 8)) AS hourly_output,
-    CAST(CASE WHEN a.is_ng_sub_library = '0' THEN r.receive_qty ELSE 0 END AS DECIMAL(18, 4)) AS c_lot_qty,
-    b.plan_begin_date,
-    b.workorder_type
-FROM batch_workorders b
-JOIN asn_lines l
-    ON l.incoming_batch = b.material_batch
-   AND l.warehouse_id IN (SELECT enterprise_id FROM site_registry WHERE enterprise_id IS NOT NULL)
-JOIN asn_receipts r
-    ON r.asn_detail_id = l.id
-   AND r.warehouse_id = l.warehouse_id
-   AND r.archive_shard IS NOT DISTINCT FROM l.archive_shard
-LEFT JOIN inventory_orgs o ON o.inv_org_code = l.cargo_owner_code
-JOIN item_master i
-    ON i.factory_id = l.warehouse_id
-   AND i.code = r.item_code
-   AND i.cargo_owner_code = r.cargo_owner_code
-   AND i.org_id = o.id
-   AND i.item_type = 'FG'
-LEFT JOIN shift_teams s
-    ON s.id = CASE WHEN regexp_full_match(trim(r.lot_att23), '-?[0-9]+')
-                   THEN TRY_CAST(trim(r.lot_att23) AS BIGINT) END
-LEFT JOIN item_props pc ON pc.item_id = i.id AND pc.ext_prop_name = '费用系数'
-LEFT JOIN item_props pp ON pp.item_id = i.id AND pp.ext_prop_name = '工艺分类'
-LEFT JOIN cost_coefficients c ON c.share_type_name = pc.allow_val_range
-LEFT JOIN storage_areas a
-    ON a.org_id = r.warehouse_id
-   AND a.warehouse_id = r.warehouse_id
-   AND a.code = r.lot_att02
-   AND a.inv_org_code = r.cargo_owner_code
-WHERE l.type_id IN ('WGRK', 'CJ_RK_OTHER')
-  AND (l.archive_shard IS NULL OR l.archive_shard = l.warehouse_id)
-  AND b.workorder_type IN ('out_product', 'trial_product')
-  AND b.plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00'
+SELECT * EXCLUDE (direction, exported) FROM {{_goods_valued}} WHERE direction = 'receipt'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fgledger.jobs.common import inputs_of, job_config
 from fgledger.session import new_work_dir
+from fgledger.sinks import files
 from fgledger.streaming import ledger as S
 
 
@@ -33,13 +34,23 @@ def stream_ledger_to(spark: SparkSession, root: str, receipts_folder: str, dispa
     return S.current_totals(spark, f"{work}/totals")
 
 
+def _arrivals(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """The folder to stream a table from, and the file name to look for there.
+
+    Spark streams folders only, so a table in a single file is picked from its parent folder by name.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    return (path, None) if files.is_folder(spark, path) else (root, f"{table}.parquet")
+
+
 def streaming_receipt_movements(spark: SparkSession, root: str) -> DataFrame:
     """Enriched receipt movements produced by streaming the receipts table."""
-    return stream_receipts_to(spark, root, root, new_work_dir(spark, "stream-movements"),
-                              "asn_receipts.parquet")
+    folder, name = _arrivals(spark, root, "asn_receipts")
+    return stream_receipts_to(spark, root, folder, new_work_dir(spark, "stream-movements"), name)
 
 
 def streaming_inbound_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Grain totals produced by streaming the receipts and return-line tables."""
-    return stream_ledger_to(spark, root, root, root, new_work_dir(spark, "stream-ledger"),
-                            ("asn_receipts.parquet", "dispatch_lines.parquet"))
+    receipts, dispatch = (_arrivals(spark, root, t) for t in ("asn_receipts", "dispatch_lines"))
+    return stream_ledger_to(spark, root, receipts[0], dispatch[0], new_work_dir(spark, "stream-ledger"),
+                            (receipts[1], dispatch[1]))

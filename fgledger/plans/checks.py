@@ -110,7 +110,7 @@ def dropped_reasons(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
                              .distinct().withColumn("_has_org", F.lit(True)))
     r = r.join(orgs, r["_l_owner"] == orgs["_o"], "left")
     items = fg_items(inputs, cfg).select("factory_id", "code", "m_item_owner", "m_org_code",
-                                         F.lit(True).alias("_has_item"))
+                                         F.lit(True).alias("_has_item")).distinct()
     r = r.join(items, (r["_l_wh"] == items["factory_id"]) & (r["item_code"] == items["code"])
                & (r["cargo_owner_code"] == items["m_item_owner"]) & (r["_l_owner"] == items["m_org_code"]),
                "left")
@@ -323,7 +323,7 @@ def receipt_quarantine_reason(inputs: LedgerInputs) -> DataFrame:
     r = _line_key_join(inputs.asn_receipts, lines, "left")
     items = inputs.item_master.select(F.col("factory_id").alias("_i_wh"), F.col("code").alias("_i_code"),
                                       F.col("cargo_owner_code").alias("_i_owner"),
-                                      F.lit(True).alias("_has_item"))
+                                      F.lit(True).alias("_has_item")).distinct()
     r = r.join(items, (r["warehouse_id"] == items["_i_wh"]) & (r["item_code"] == items["_i_code"])
                & (r["cargo_owner_code"] == items["_i_owner"]), "left")
     reason = (F.when(F.col("receive_qty").isNull(), "null_quantity")

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of many part files."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

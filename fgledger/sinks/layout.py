@@ -29,6 +29,7 @@ def write_clustered(spark: SparkSession, df: DataFrame, path: str, keys, buckets
     fresh name) so that readers see its bucketing.
     """
     name = table or f"clustered_{uuid.uuid4().hex[:12]}"
-    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    # Rows of a bucket come together first, else every task writes a file for every bucket.
+    (df.repartition(buckets, *keys).write.mode("errorifexists").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(name))
     return spark.table(name)

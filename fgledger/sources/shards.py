@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fgledger.schemas import INPUT_SCHEMAS
 
 # Warehouse ids become folder names; only plain codes are accepted.
-_WAREHOUSE_ID = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_-]{0,63}$")
+_WAREHOUSE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{0,63}")
 LIVE_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,7 +35,7 @@ class MissingShardError(RuntimeError):
 def validate_warehouse_ids(ids) -> list[str]:
     """Return the ids, distinct and sorted, after checking each is a plain code."""
     clean = sorted({i for i in ids if i is not None})
-    bad = [i for i in clean if not _WAREHOUSE_ID.match(i)]
+    bad = [i for i in clean if not _WAREHOUSE_ID.fullmatch(i)]
     if bad:
         raise ValueError(f"warehouse ids not usable in a path: {bad!r}")
     return clean
@@ -75,6 +75,23 @@ def archive_rows(df: DataFrame, registry: DataFrame) -> DataFrame:
     return own.join(bounded_broadcast(sites), own["archive_shard"] == sites["_site"], "left_semi")
 
 
+def archive_of_all_sites(df: DataFrame, registry: DataFrame, on_missing: str = "fail") -> DataFrame:
+    """:func:`archive_rows` of a combined table, after checking that every online warehouse has an archive there.
+
+    A missing archive raises :class:`MissingShardError` unless ``on_missing="skip"``.
+    """
+    if on_missing not in ("fail", "skip"):
+        raise ValueError("on_missing must be 'fail' or 'skip'")
+    wanted = online_ids(registry)
+    if on_missing == "fail":
+        # One row for each warehouse at most.
+        present = {r[0] for r in df.select("archive_shard").distinct().collect()}
+        missing = [i for i in wanted if i not in present]
+        if missing:
+            raise MissingShardError(f"no archive for online warehouses {missing}")
+    return archive_rows(df, registry)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

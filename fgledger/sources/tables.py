@@ -10,14 +10,23 @@ from pyspark.sql import types as T
 from fgledger.schemas import INPUT_SCHEMAS
 
 
+class SchemaMismatchError(ValueError):
+    """A table's files don't have the columns that the ledger reads."""
+
+
 def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table against a fixed schema.
 
-    No schema inference takes place, so a table whose column types drifted
-    fails at the scan instead of silently changing the ledger's types. Extra
-    columns in the files are ignored; the result has exactly ``schema``'s
+    A column that is missing from the files or has another type raises
+    :class:`SchemaMismatchError`: Spark would read it as NULL or fail half-way.
+    Extra columns in the files are ignored; the result has exactly ``schema``'s
     columns, in its order. A missing path raises before anything runs.
     """
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} {f.dataType.simpleString()} (found: {found[f.name].simpleString() if f.name in found else 'nothing'})"
+             for f in schema if found.get(f.name) != f.dataType]
+    if wrong:
+        raise SchemaMismatchError(f"{path} lacks {', '.join(wrong)}")
     return spark.read.schema(schema).parquet(path)
 
 
