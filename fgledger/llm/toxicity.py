@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fgledger.llm.flat_text import LOWER, NOT_SPACE, by_slices, mix, utf8, words
+from fgledger.llm.flat_text import LOWER, NOT_SPACE, by_slices, mix, slices, utf8, words
 
 #: Bytes of labelled text of each class to learn from, at most (about; drawn by the hash of the document id).
 SAMPLE_BYTES = 10 << 20
@@ -50,11 +50,19 @@ def _rolling(data: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def _sequences(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sequences(data: np.ndarray, step: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
     """Different sequences in the bytes, and the number of different passages before each."""
-    seq, before = _rolling(data[BEFORE:], SEQUENCE), _rolling(data, BEFORE)
-    both = np.unique((seq & ~np.uint64(0xFFFFFF)) | (before[:len(seq)] & np.uint64(0xFFFFFF)))
-    return np.unique(both >> np.uint64(24), return_counts=True)
+    both = [np.zeros(0, np.uint64)]
+    for at in range(0, len(data), step):  # a part at a time, since each step below needs many times its memory
+        part = data[at:at + step + BEFORE + SEQUENCE - 1]
+        seq = _rolling(part[BEFORE:], SEQUENCE)
+        both.append((seq & ~np.uint64(0xFFFFFF)) | (_rolling(part, BEFORE)[:len(seq)] & np.uint64(0xFFFFFF)))
+    pairs = np.concatenate(both)
+    del both
+    pairs.sort()
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]] >> np.uint64(24)
+    begin = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+    return pairs[begin], np.diff(np.append(begin, len(pairs)))
 
 
 def characteristic_words(toxic: pa.Array, ordinary: pa.Array) -> list[bytes]:
@@ -66,12 +74,15 @@ def characteristic_words(toxic: pa.Array, ordinary: pa.Array) -> list[bytes]:
     elsewhere = np.where(other[at] == own, times[at], 0) if len(other) else np.zeros(len(own), int)
     least = max(LEAST_SEEN, LEAST_IN_MB * len(texts) / 1e6)
     high = own[(seen >= least) & (seen * max(1, len(others)) >= TIMES * (elsewhere + 1) * len(texts))]
-    places = np.flatnonzero(np.isin(_rolling(texts, SEQUENCE) >> np.uint64(24), high))
-    found = words(toxic, NOT_SPACE, lower=True)
-    # A sequence may hold the blank before or after its word, but nothing of its neighbours.
-    which = np.minimum(np.searchsorted(found.end, places + 1, side="right"), max(0, len(found.end) - 1))
-    which = np.unique(which[(found.start[which] <= places + 1) & (places + SEQUENCE <= found.end[which] + 1)])
-    count = Counter(texts[a:b].tobytes() for a, b in zip(found.start[which], found.end[which]))
+    count: Counter = Counter()
+    for part in slices(pa.RecordBatch.from_arrays([toxic], ["text"])):
+        data = LOWER[utf8(part["text"])[0]]
+        places = np.flatnonzero(np.isin(_rolling(data, SEQUENCE) >> np.uint64(24), high))
+        found = words(part["text"], NOT_SPACE, lower=True)
+        # A sequence may hold the blank before or after its word, but nothing of its neighbours.
+        which = np.minimum(np.searchsorted(found.end, places + 1, side="right"), max(0, len(found.end) - 1))
+        which = np.unique(which[(found.start[which] <= places + 1) & (places + SEQUENCE <= found.end[which] + 1)])
+        count.update(data[a:b].tobytes() for a, b in zip(found.start[which], found.end[which]))
     return sorted((w for w, n in count.items() if n >= LEAST_SEEN), key=lambda w: (count[w], w))
 
 
@@ -144,7 +155,8 @@ def learn(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel:
     common = (zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=32, d=8).as_bytes()
               if len(data) > 20 * DICTIONARY_BYTES else data[:DICTIONARY_BYTES])
     model = ToxicityModel(common or b" ", b" ".join([*characteristic_words(toxic, ordinary), b""]))
-    x = np.concatenate([model.features(toxic), model.features(ordinary)])
+    x = np.concatenate([np.zeros((0, 4)), *(model.features(part["text"]) for own in (toxic, ordinary)
+                                            for part in slices(pa.RecordBatch.from_arrays([own], ["text"])))])
     model.weights = _calibrated(x, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)]))
     return model
 
