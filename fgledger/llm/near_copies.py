@@ -8,7 +8,9 @@ known part of their sizes. Candidates are found by parity sketches:
   each part keeps the XOR of its members' hashes. Then at least one part is
   equal in both sets, so equal parts are what documents are joined on. The
   number of parts depends on the size band, and a document near the edge of its
-  band has a sketch for the next one too.
+  band has a sketch for the next one too. A document gives only its first parts
+  with members, one more than it can differ in from any other: empty parts are
+  equal in most documents and tell nothing.
 * Members also flip one bit each of a bit sketch. Two sketches differ in no more
   bits than the sets in members, which rules out most other candidates.
 
@@ -61,18 +63,19 @@ def member_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield sequences(found.hash[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
 
-def _sketch(members: np.ndarray, band: int, apart: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts, and the bit sketch, of a set in a band whose sets differ in at most ``apart`` members."""
-    spare = 1 + apart // 64
-    parts = apart + 1 + spare
+def _sketch(members: np.ndarray, band: int, apart: int, own: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the parts, and the bit sketch, of a set in a band.
+
+    Sets of the band differ in at most ``apart`` members, and this one from any other in at most ``own``.
+    """
+    parts = apart + 3 + apart // 16
     part = ((members >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     keys = np.zeros(parts, np.uint64)
     keys[part[begin]] = np.bitwise_xor.reduceat(mix(members), begin)
-    held = np.arange(parts)
-    # Of the parts that are equal in two sets, more than ``spare`` can be empty only if both sets have that many empty ones.
-    if parts - len(begin) <= spare:
-        held = part[begin]
+    # One of the first ``own + 1`` parts with members is equal in a linked set, which gives that part as well:
+    # of two sets, take the one whose parts end first. Sets with too few such parts give all, the empty ones too.
+    held = part[begin][:own + 1] if len(begin) > own else np.arange(parts)
     keys = mix(keys[held] + mix(held.astype(np.uint64) + (np.uint64(band) << np.uint64(40))))
     width = 64 * -(-8 * (apart + 1) // 64)
     flips = np.bincount((mix(members + np.uint64(1)) % np.uint64(width)).astype(np.int64), minlength=width) & 1
@@ -94,7 +97,9 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
             own, top = np.searchsorted(edges, [n, n * 100 // percent], side="right") - 1
             bands = [b for b in range(own, top + 1) if b > 0]
             for band in bands:
-                keys, bits = _sketch(members, band, int(most_apart(2 * (edges[band + 1] - 1), percent)))
+                largest = int(edges[band + 1]) - 1
+                own = most_apart(n + min(n * 100 // percent, largest), percent)
+                keys, bits = _sketch(members, band, most_apart(2 * largest, percent), own)
                 rows.append((doc, version, band == bands[0], n, node, band, keys.view(np.int64), bits.view(np.int64)))
             if not bands:
                 rows.append((doc, version, True, n, node, None, None, None))
@@ -149,7 +154,7 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     parts = sketched.where("band is not null").select(F.explode("parts").alias("part"), "band", "node")
     shared = parts.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
     members = table(parts.join(shared, "part").distinct(), "shared-parts")
-    bits = sketched.where("band is not null").groupBy("node", "band").agg(*(F.first(c).alias(c) for c in ("n_shingles", "bits", "parts")))
+    bits = sketched.where("band is not null").groupBy("node", "band").agg(*(F.first(c).alias(c) for c in ("n_shingles", "bits")))
     bits = table(bits.join(members.select("node", "band").distinct(), ["node", "band"]), "bits")
 
     # Compare each set with two of those that share its part.
@@ -165,7 +170,8 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_parts = (placed.where("node != least and node != most").groupBy("part").agg(F.min("component").alias("p"), F.max("component").alias("q"))
                   .where("p != q").select("part"))
-    rest = table(placed.where("node != least and node != most").join(open_parts, "part").join(bits, ["node", "band"]), "open-parts")
+    rest = table(placed.where("node != least and node != most").join(open_parts, "part").select("part", "node", "band", "component"), "open-parts")
+    rest = rest.join(rest.groupBy("node", "band").agg(F.collect_list("part").alias("parts")), ["node", "band"]).join(bits, ["node", "band"])
     more = (rest.alias("x").join(rest.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("x.node") < F.col("y.node"))
                                  & (F.col("x.component") != F.col("y.component")) & _close(percent)
                                  & (F.array_min(F.array_intersect("x.parts", "y.parts")) == F.col("x.part")))
