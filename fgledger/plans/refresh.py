@@ -21,7 +21,9 @@ from fgledger.plans.ledger import TIER_GRAIN, inbound_ledger
 from fgledger.plans.movements import signed_movements
 from fgledger.session import scratch_root
 from fgledger.schemas import INPUT_SCHEMAS, SHARDED_TABLES
-from fgledger.sinks.ledger_table import PARTITION, read_stored, replace_range, rewrite_months
+from fgledger.sinks.ledger_table import (
+    PARTITION, finish_interrupted_publish, read_stored, replace_range, rewrite_months,
+)
 from fgledger.sinks.run_log import run_log
 from fgledger.sources.shards import online_ids, scan_live, scan_shards
 from fgledger.sources.tables import LedgerInputs, scan_table
@@ -122,6 +124,7 @@ def incremental_refresh(spark: SparkSession, inputs: Inputs, target: str, log_pa
         scoped = batch_scope(ins, batches)
         m = signed_movements(scoped, cfg)
         fresh = inbound_ledger(scoped, cfg, m.join(grains, _grain_match(m, grains), "left_semi"))
+        finish_interrupted_publish(spark, target)
         existing = read_stored(spark, target)
         in_range = F.col("date") >= F.lit(cfg.cutoff).cast("date")
         replaced = existing.where(in_range).join(grains, _grain_match(existing, grains), "left_semi")

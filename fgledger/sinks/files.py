@@ -53,6 +53,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run (staging only)."""
+    """Remove a folder or file this process created earlier in the same run (staging only)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)

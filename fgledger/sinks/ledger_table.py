@@ -14,15 +14,16 @@ Writes go through a staged copy under ``<target>/_staging/<run id>/``
 2. only a staged copy with a manifest is published: months with rows are
    replaced by Spark's dynamic partition overwrite, months left without
    rows are overwritten with an empty file;
-3. the staging copy, made by this run, is removed.
-
-A run stopped at any point leaves every month either as it was or as the
-run meant it, and the ledger readable; a staged copy left by a stopped run
-is reported by the next write (see :func:`leftover_stagings`) and never
-published. Rerunning the same refresh computes the same content from
-the ledger as it then is (rows before the cutoff are carried, never taken
-from the new data), so a rerun ends in the state one uninterrupted run
-gives. Publishing is per month, not atomic across months.
+3. a ``_PUBLISHED`` file marks the copy as finished, and the staging copy,
+   made by this run, is removed.
+
+A run stopped before its manifest changes nothing. One stopped later can leave
+a month's folder removed but not yet replaced, with that month's rows in the
+staged copy only. So every write first publishes a staged copy that has a
+manifest and is not marked as finished (:func:`finish_interrupted_publish`,
+which readers can call too); a finished copy is never published again.
+Publishing is per month, not atomic across months. A ledger has one writer at
+a time.
 """
 
 from __future__ import annotations
@@ -50,6 +51,12 @@ Step = Callable[[str], None]
 _log = logging.getLogger(__name__)
 
 
+def _write_months(df: DataFrame, path: str, mode: str) -> None:
+    """Write ledger rows by month; rows of a month come together first, so its files follow its size, not the tasks."""
+    (df.hint("rebalance", PARTITION).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
+
+
 def _conform(df: DataFrame) -> DataFrame:
     """Ledger columns by name, cast to their ledger types, plus ``tier`` (NULL if absent)."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
@@ -75,7 +82,8 @@ def append_rows(df: DataFrame, target: str, columns=LEDGER_COLUMNS) -> None:
     if missing:
         raise ValueError(f"rows lack ledger columns {missing}")
     out = _conform(df.select(*columns, *(["tier"] if "tier" in df.columns else [])))
-    out.withColumn(PARTITION, ledger_month("date")).write.mode("append").partitionBy(PARTITION).parquet(target)
+    finish_interrupted_publish(df.sparkSession, target)
+    _write_months(out.withColumn(PARTITION, ledger_month("date")), target, "append")
 
 
 def stored_months(spark: SparkSession, path: str) -> set[str]:
@@ -85,15 +93,38 @@ def stored_months(spark: SparkSession, path: str) -> set[str]:
             if d.startswith(prefix) and d[len(prefix):] != NULL_PARTITION}
 
 
-def leftover_stagings(spark: SparkSession, target: str) -> dict[str, bool]:
-    """Staged copies left by earlier runs that stopped: id -> whether it was complete.
+def _manifest(spark: SparkSession, staging: str) -> dict | None:
+    """The months of a staged copy; None if the run stopped before it had written them in full."""
+    text = files.read_text(spark, f"{staging}/_MANIFEST")
+    return json.loads(text) if text and text.endswith("}") else None
+
+
+def _publish(spark: SparkSession, target: str, staging: str, step: Step) -> None:
+    """Put a complete staged copy in place of the months it names; doing so again gives the same table."""
+    months = _manifest(spark, staging)
+    if months["filled"]:
+        _write_months(spark.read.schema(_FILE_SCHEMA).parquet(f"{staging}/data"), target, "overwrite")
+    step("published")
+    stored = T.StructType(STORED_SCHEMA.fields)
+    for month in months["empty"]:
+        if files.exists(spark, f"{target}/{PARTITION}={month}"):
+            spark.createDataFrame([], stored).write.mode("overwrite").parquet(f"{target}/{PARTITION}={month}")
+        step(f"cleared:{month}")
+    files.write_text(spark, f"{staging}/_PUBLISHED", "")
+
+
+def finish_interrupted_publish(spark: SparkSession, target: str) -> list[str]:
+    """Publish complete staged copies of runs that stopped before they had finished; return their ids.
 
-    None of them is ever published: a rerun stages its own result again from
-    the ledger as it is now. They were made by other runs, so they are left
-    in place.
+    The copies were made by other runs, so they are marked as finished and left in place.
     """
     root = f"{target.rstrip('/')}/_staging"
-    return {d: files.exists(spark, f"{root}/{d}/_MANIFEST") for d in files.child_dirs(spark, root)}
+    unfinished = [d for d in files.child_dirs(spark, root)
+                  if _manifest(spark, f"{root}/{d}") and not files.exists(spark, f"{root}/{d}/_PUBLISHED")]
+    for d in unfinished:
+        _log.warning("ledger %s: publishing the staged result %s of a run that stopped", target, d)
+        _publish(spark, target, f"{root}/{d}", lambda name: None)
+    return unfinished
 
 
 def rewrite_months(spark: SparkSession, target: str, content: DataFrame, also_clear: set[str],
@@ -105,18 +136,16 @@ def rewrite_months(spark: SparkSession, target: str, content: DataFrame, also_cl
     ``carry``, when given, is called with the months being rewritten (those
     staged plus ``also_clear``) and returns the existing rows of those months
     to keep; they are staged next to the new rows. See the module notes for
-    the staging protocol. ``on_step`` is called after each step (``staged``,
+    the staging protocol. A caller that reads the ledger for this first calls
+    :func:`finish_interrupted_publish`. ``on_step`` is called after each step (``staged``,
     ``published``, ``cleared:<month>``, ``done``).
     """
     step = on_step or (lambda name: None)
-    for old, complete in leftover_stagings(spark, target).items():
-        _log.warning("ledger %s: discarding %s staged result %s of an earlier run",
-                     target, "complete" if complete else "partial", old)
     staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     data = f"{staging}/data"
 
     def stage(df: DataFrame, mode: str) -> None:
-        _conform(df).withColumn(PARTITION, ledger_month("date")).write.mode(mode).partitionBy(PARTITION).parquet(data)
+        _write_months(_conform(df).withColumn(PARTITION, ledger_month("date")), data, mode)
 
     stage(content, "errorifexists")
     if carry is not None:
@@ -127,15 +156,9 @@ def rewrite_months(spark: SparkSession, target: str, content: DataFrame, also_cl
     empty = sorted(set(also_clear) - filled)
     files.write_text(spark, f"{staging}/_MANIFEST", json.dumps({"filled": sorted(filled), "empty": empty}))
     step("staged")
-    if filled:
-        (spark.read.schema(_FILE_SCHEMA).parquet(data).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(target))
-    step("published")
-    stored = T.StructType(STORED_SCHEMA.fields)
-    for month in empty:
-        if files.exists(spark, f"{target}/{PARTITION}={month}"):
-            spark.createDataFrame([], stored).write.mode("overwrite").parquet(f"{target}/{PARTITION}={month}")
-        step(f"cleared:{month}")
+    _publish(spark, target, staging, step)
+    # Without its manifest first, so that a half removed copy is never taken for a complete one.
+    files.remove_own_folder(spark, f"{staging}/_MANIFEST")
     files.remove_own_folder(spark, staging)
     step("done")
 
@@ -155,6 +178,7 @@ def replace_range(spark: SparkSession, new_rows: DataFrame, target: str, cutoff:
     new = _conform(new_rows)
     new = new.withColumn("date", F.when(bad, F.raise_error(
         F.lit(f"ledger rows dated before the cutoff {cutoff.isoformat()} or undated"))).otherwise(F.col("date")))
+    finish_interrupted_publish(spark, target)
     existing = read_stored(spark, target)
     carried = existing.where((F.col(PARTITION) == cutoff_month) & (F.col("date") < cutoff_lit))
     old_months = {m for m in stored_months(spark, target) if m >= cutoff_month}

@@ -1,6 +1,7 @@
 """Ledger table writes: range replacement, appends, rejected rows, layouts and quarantine."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from fgledger.plans.checks import receipt_quarantine_reason
 from fgledger.plans.ledger import inbound_ledger
 from fgledger.schemas import LEDGER_COLUMNS
 from fgledger.sinks.layout import write_clustered
-from fgledger.sinks.ledger_table import append_rows, read_ledger, read_stored, replace_range, stored_months
+from fgledger.sinks.ledger_table import (
+    append_rows, finish_interrupted_publish, read_ledger, read_stored, replace_range, stored_months,
+)
 from fgledger.sinks.quarantine import accepted_rows, split_quarantine
 from fgledger.sinks.run_log import read_run_log, run_log
 
@@ -127,20 +130,56 @@ def test_command_line_refresh(spark, work_dir):
     assert [r.status for r in read_run_log(spark, f"{work_dir}/log").collect()] == ["SUCCESS", "SUCCESS"]
 
 
-def test_stopped_staging_is_detected_and_never_published(spark, ledger, work_dir):
-    from fgledger.sinks.ledger_table import leftover_stagings
+class Stopped(Exception):
+    """Ends a run at a chosen step."""
 
-    class Stop(Exception):
-        pass
 
-    def stop(step):
-        if step == "staged":
-            raise Stop()
+def _stop_at(name):
+    def step(reached):
+        if reached == name:
+            raise Stopped
+    return step
+
+
+@pytest.mark.parametrize("next_write", ["replace", "append"])
+def test_next_write_finishes_an_interrupted_publish(spark, ledger, work_dir, next_write):
+    """A run stopped after it had removed a month's folder; the rows before the cutoff are in its staged copy only."""
+    target, cutoff = f"{work_dir}/ledger", dt.date(2026, 1, 3)
+    early = ledger.limit(2).withColumn("date", F.lit(dt.date(2026, 1, 2)))
+    append_rows(early, target)
+    new = ledger.where(F.col("date") >= cutoff)
+    with pytest.raises(Stopped):
+        replace_range(spark, new, target, cutoff, _stop_at("staged"))
+    (Path(target) / "ledger_month=2026-01").rename(f"{work_dir}/removed")
+    expected = rows_of(early.select(*LEDGER_COLUMNS).union(new.select(*LEDGER_COLUMNS)))
+    if next_write == "replace":
+        replace_range(spark, new, target, cutoff)
+    else:
+        append_rows(early.limit(0), target)
+    assert rows_of(read_ledger(spark, target)) == expected
+
+
+def test_finished_copies_are_not_published_again(spark, ledger, work_dir):
+    target, cutoff = f"{work_dir}/ledger", dt.date(2026, 1, 1)
+    with pytest.raises(Stopped):
+        replace_range(spark, ledger, target, cutoff, _stop_at("published"))
+    assert len(finish_interrupted_publish(spark, target)) == 1
+    replace_range(spark, ledger.limit(1), target, cutoff)
+    assert finish_interrupted_publish(spark, target) == []
+    assert read_ledger(spark, target).count() == 1
+
 
+def test_partly_staged_results_are_ignored(spark, ledger, work_dir):
     target = f"{work_dir}/ledger"
-    with pytest.raises(Stop):
-        replace_range(spark, ledger, target, dt.date(2026, 1, 1), on_step=stop)
-    assert read_ledger(spark, target).count() == 0
-    assert list(leftover_stagings(spark, target).values()) == [True]
-    replace_range(spark, ledger, target, dt.date(2026, 1, 1))
+    append_rows(ledger, target)
+    ledger.limit(1).write.parquet(f"{target}/_staging/partial/data/ledger_month=2026-01")
+    assert finish_interrupted_publish(spark, target) == []
     assert rows_of(read_ledger(spark, target)) == rows_of(ledger.select(*LEDGER_COLUMNS))
+
+
+def test_files_of_a_month_do_not_grow_with_the_tasks(spark, ledger, work_dir):
+    target = f"{work_dir}/ledger"
+    append_rows(ledger.repartition(12), target)
+    replace_range(spark, ledger.repartition(12), target, dt.date(2026, 1, 1))
+    months = list(Path(target).glob("ledger_month=*"))
+    assert months and all(len(list(m.glob("*.parquet"))) == 1 for m in months)
