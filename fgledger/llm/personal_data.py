@@ -95,19 +95,21 @@ def _search(part: pa.RecordBatch) -> pa.RecordBatch:
     for k, (t, text) in enumerate(zip(likely, chosen.to_pylist())):
         base[t] = spans = pattern_spans(text)
         first, last = found.first[k:k + 2]
+        if not spans:
+            continue
+        # Where each character begins in the bytes, and which characters are in a span.
+        places = np.append(np.flatnonzero((raw[begin[k]:begin[k + 1]] & 0xC0) != 0x80) + begin[k], begin[k + 1])
+        taken = np.zeros(len(text), bool)
+        for start, _, end in spans:
+            taken[start:end] = True
         for start, kind, end in spans:
-            here = begin[k] + len(text[:start].encode())
-            after = here + len(text[start:end].encode())
-            i = first + np.searchsorted(found.end[first:last], here, side="right")
-            j = first + np.searchsorted(found.start[first:last], after)
+            i = first + np.searchsorted(found.end[first:last], places[start], side="right")
+            j = first + np.searchsorted(found.start[first:last], places[end])
             around = [*range(max(first, i - NEAR), i), *range(j, min(last, j + NEAR))]
             passage = int(np.bitwise_xor.reduce(mix(found.hash[around])).view(np.int64)) if around else 0
             value = _number(f"{kind}:{text[start:end].lower()}")
-            for w in around:
-                a, b = found.start[w], found.end[w]
-                at = start - len(raw[a:here].tobytes().decode()) if a < here else end + len(raw[after:a].tobytes().decode())
-                to = at + len(raw[a:b].tobytes().decode())
-                if to - at > 2 and not any(x < to and at < y for x, _, y in spans):
+            for w, at, to in zip(around, *(np.searchsorted(places, x[around]).tolist() for x in (found.start, found.end))):
+                if to - at > 2 and not taken[at:to].any():
                     terms[t].append((int(found.hash[w].view(np.int64)), value, passage, at, to))
     return pa.RecordBatch.from_arrays([
         part["doc_id"], part["version"],
