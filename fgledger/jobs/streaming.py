@@ -10,47 +10,29 @@ from fgledger.sinks import files
 from fgledger.streaming import ledger as S
 
 
-def stream_receipts_to(spark: SparkSession, root: str, receipts_folder: str, work: str,
-                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream receipts arriving in ``receipts_folder`` into enriched movements under ``work``."""
-    inputs = inputs_of(spark, root)
-    stream = S.read_stream(spark, receipts_folder, "asn_receipts", file_glob, max_files_per_trigger)
-    q = S.start_append(S.stream_receipt_movements(stream, inputs, job_config()),
-                       f"{work}/movements", f"{work}/checkpoint")
-    q.awaitTermination()
-    return spark.read.schema(S.stream_receipt_movements(stream, inputs, job_config()).schema).parquet(
-        f"{work}/movements")
-
-
-def stream_ledger_to(spark: SparkSession, root: str, receipts_folder: str, dispatch_folder: str, work: str,
-                     globs: tuple[str | None, str | None] = (None, None),
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream receipts and return lines into running grain totals under ``work``."""
-    inputs = inputs_of(spark, root)
-    r = S.read_stream(spark, receipts_folder, "asn_receipts", globs[0], max_files_per_trigger)
-    d = S.read_stream(spark, dispatch_folder, "dispatch_lines", globs[1], max_files_per_trigger)
-    q = S.start_totals(S.stream_grain_totals(r, d, inputs, job_config()), f"{work}/totals", f"{work}/checkpoint")
-    q.awaitTermination()
-    return S.current_totals(spark, f"{work}/totals")
-
-
-def _arrivals(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
-    """The folder to stream a table from, and the file name to look for there.
+def _arrivals(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A stream of the files of a table.
 
     Spark streams folders only, so a table in a single file is picked from its parent folder by name.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
-    return (path, None) if files.is_folder(spark, path) else (root, f"{table}.parquet")
+    if files.is_folder(spark, path):
+        return S.read_stream(spark, path, table)
+    return S.read_stream(spark, root, table, f"{table}.parquet")
 
 
 def streaming_receipt_movements(spark: SparkSession, root: str) -> DataFrame:
     """Enriched receipt movements produced by streaming the receipts table."""
-    folder, name = _arrivals(spark, root, "asn_receipts")
-    return stream_receipts_to(spark, root, folder, new_work_dir(spark, "stream-movements"), name)
+    work = new_work_dir(spark, "stream-movements")
+    S.start_movements(_arrivals(spark, root, "asn_receipts"), inputs_of(spark, root), job_config(),
+                      f"{work}/movements", f"{work}/checkpoint").awaitTermination()
+    return S.streamed_movements(spark, f"{work}/movements")
 
 
 def streaming_inbound_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Grain totals produced by streaming the receipts and return-line tables."""
-    receipts, dispatch = (_arrivals(spark, root, t) for t in ("asn_receipts", "dispatch_lines"))
-    return stream_ledger_to(spark, root, receipts[0], dispatch[0], new_work_dir(spark, "stream-ledger"),
-                            (receipts[1], dispatch[1]))
+    work = new_work_dir(spark, "stream-ledger")
+    for query in S.start_totals(_arrivals(spark, root, "asn_receipts"), _arrivals(spark, root, "dispatch_lines"),
+                                inputs_of(spark, root), job_config(), f"{work}/totals", f"{work}/checkpoint"):
+        query.awaitTermination()
+    return S.current_totals(spark, f"{work}/totals")

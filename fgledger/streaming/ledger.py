@@ -1,32 +1,39 @@
 """Streaming movements and streaming ledger totals.
 
-Receipts and return lines arrive as append-only streams; lines, work orders
-and master data are static tables joined to each micro-batch (stream-static
-joins), using the same plan functions as the batch ledger, so a stream and a
-batch run give the same movements.
+Receipts and return lines arrive as append-only streams. Each micro-batch runs
+the plan of the batch jobs on its own rows, so a stream and a batch run give the
+same movements, and adaptive execution splits the movements of a hot item here
+too. Of the receipt lines and lots, a micro-batch reads those that it names.
 
-There is no watermark: a receipt exported months late still belongs to its
-grain, so grain totals are kept in the state store for as long as the query
-runs. State grows with the number of grains, not with the number of rows.
+A receipt exported months late still belongs to its grain, so no total is ever
+final. The measures are plain sums: each micro-batch writes its own sums per
+grain, and readers add them up. No state is kept between micro-batches.
 
-Progress is checkpointed; the sinks are idempotent per micro-batch, so a
-restarted query neither loses nor repeats rows.
+Every result lies under the id of its micro-batch. One that is run again after a
+restart replaces its own result, so no row is lost or repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fgledger.config import LedgerConfig
-from fgledger.plans.ledger import MEASURES, TIER_GRAIN
-from fgledger.plans.movements import MOVEMENT_COLUMNS, enrich_legs, receipt_legs, return_legs
-from fgledger.schemas import INPUT_SCHEMAS, LEDGER_SCHEMA
+from fgledger.operators.aggregate import sum_by_grain
+from fgledger.plans.ledger import MEASURES, TIER_GRAIN, grain_sums
+from fgledger.plans.movements import receipt_movements, return_movements
+from fgledger.schemas import GRAIN, INPUT_SCHEMAS, LEDGER_SCHEMA, MOVEMENT_SCHEMA
 from fgledger.sinks import files
 from fgledger.sources.tables import LedgerInputs
 
-_TYPES = {f.name: f.dataType for f in LEDGER_SCHEMA.fields}
+TOTALS_SCHEMA = StructType([StructField("tier", StringType()), *(LEDGER_SCHEMA[c] for c in (*GRAIN, *MEASURES))])
+#: Folders of the sums of each direction.
+RECEIPTS, RETURNS = "receipts", "returns"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
@@ -44,83 +51,117 @@ def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
     return reader.parquet(folder)
 
 
-def stream_receipt_movements(receipts: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
-    """Enriched positive movements of a receipt stream (one per movement, as in batch)."""
-    return enrich_legs(receipt_legs(inputs, cfg, receipts), inputs, cfg).select(*MOVEMENT_COLUMNS)
+def named_rows(table: DataFrame, key: str, wanted: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is in ``wanted``, a table of one column.
 
+    The range of the wanted keys reaches the scan, so of a table laid out by
+    ``key`` only the files with keys in that range are read.
+    """
+    wanted = wanted.toDF("_wanted")
+    size = F.sum(F.octet_length(F.col("_wanted").cast("string")) + F.lit(16))
+    span = wanted.agg(F.min("_wanted").alias("least"), F.max("_wanted").alias("most"), size.alias("bytes")).first()
+    if span["least"] is None:
+        return table.where(F.lit(False))
+    if span["bytes"] <= max_bytes:
+        wanted = F.broadcast(wanted)
+    return table.where(F.col(key).between(span["least"], span["most"])).join(
+        wanted, F.col(key) == F.col("_wanted"), "left_semi")
 
-def stream_grain_totals(receipts: DataFrame, dispatch_lines: DataFrame, inputs: LedgerInputs,
-                        cfg: LedgerConfig) -> DataFrame:
-    """Running net measures per tier and grain over a receipt and a return-line stream."""
-    legs = receipt_legs(inputs, cfg, receipts).unionByName(return_legs(inputs, cfg, dispatch_lines))
-    m = enrich_legs(legs, inputs, cfg)
-    return m.groupBy(*TIER_GRAIN).agg(*[F.sum(src).alias(out) for out, src in MEASURES.items()])
 
+def movements_of_receipts(receipts: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+    """Movements of a micro-batch of receipts."""
+    lines = named_rows(inputs.asn_lines, "id", receipts.select("asn_detail_id"), cfg.broadcast_max_bytes)
+    return receipt_movements(replace(inputs, asn_lines=lines), cfg, receipts)
 
-def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write a stream's rows to Parquet at ``path``; the file sink commits each batch exactly once."""
-    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    w = w.outputMode("append")
-    return (w.trigger(availableNow=True) if available_now else w).start()
 
+def movements_of_returns(dispatch_lines: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+    """Movements of a micro-batch of return lines."""
+    picked = dispatch_lines.select(F.explode("picks.lot_code"))
+    lots = named_rows(inputs.stock_lots, "lot_code", picked, cfg.broadcast_max_bytes)
+    return return_movements(replace(inputs, stock_lots=lots), cfg, dispatch_lines)
 
-def start_totals(totals: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's changed grain totals to ``<path>/batch_id=<n>``.
 
-    Only grains changed by a batch are written (update mode). A batch that is
-    run again after a restart overwrites its own folder, so the changelog
-    holds every batch once; :func:`current_totals` reads the latest totals.
-    """
+def _start(stream: DataFrame, result: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    """Write the result of each micro-batch to ``<path>/batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        result(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    w = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(write_batch))
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> int | None:
-    if not snapshots:
-        return None
-    ids = [int(d.split("=", 1)[1]) for d in files.child_dirs(spark, snapshots) if d.startswith("upto=")]
-    return max(ids) if ids else None
+def start_movements(receipts: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig, path: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Write the movements of a receipt stream; :func:`streamed_movements` reads them."""
+    return _start(receipts, lambda batch: movements_of_receipts(batch, inputs, cfg), path, checkpoint, available_now)
 
 
-def current_totals(spark: SparkSession, path: str, snapshots: str | None = None) -> DataFrame:
-    """The latest total of each grain from the changelog written by :func:`start_totals`.
+def start_totals(receipts: DataFrame, dispatch_lines: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig,
+                 path: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Write the sums per grain of a receipt and a return-line stream; :func:`current_totals` adds them up.
 
-    With ``snapshots`` (written by :func:`snapshot_totals`), the newest
-    snapshot is combined with the batches after it only; older batch
-    folders are pruned from the scan, so reading stays bounded by the changes
-    since the last snapshot.
+    The two are separate queries, so neither waits for the other.
     """
-    return _latest(spark, spark.read.parquet(path), snapshots)
+    return [
+        _start(receipts, lambda batch: grain_sums(movements_of_receipts(batch, inputs, cfg)),
+               f"{path}/{RECEIPTS}", f"{checkpoint}/{RECEIPTS}", available_now),
+        _start(dispatch_lines, lambda batch: grain_sums(movements_of_returns(batch, inputs, cfg)),
+               f"{path}/{RETURNS}", f"{checkpoint}/{RETURNS}", available_now),
+    ]
+
+
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers ``n`` of the folders ``<name>=<n>`` in ``path``, in order."""
+    return sorted(int(d.split("=", 1)[1]) for d in files.child_dirs(spark, path) if d.startswith(f"{name}="))
+
+
+def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _latest(spark: SparkSession, log: DataFrame, snapshots: str | None) -> DataFrame:
-    """Latest totals per grain from changelog rows and the newest snapshot before them."""
-    upto = _latest_snapshot(spark, snapshots)
-    if upto is not None:
-        base = spark.read.parquet(f"{snapshots}/upto={upto}").withColumn(
-            "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
-        log = log.where(F.col("batch_id") > upto).unionByName(base)
-    latest = log.groupBy(*TIER_GRAIN).agg(F.max_by(F.struct(*MEASURES), F.col("batch_id")).alias("_m"))
-    return latest.select(*TIER_GRAIN, *[F.col(f"_m.{m}").cast(_TYPES[m]).alias(m) for m in MEASURES])
+def streamed_movements(spark: SparkSession, path: str) -> DataFrame:
+    """All movements written by :func:`start_movements` so far."""
+    return _read(spark, [f"{path}/batch_id={n}" for n in _numbers(spark, path, "batch_id")], MOVEMENT_SCHEMA)
+
+
+def _sums(spark: SparkSession, path: str, snapshots: str | None, last: int | None = None) -> list[str]:
+    """The newest snapshot of one direction and the micro-batches after it, up to ``last``."""
+    upto = _numbers(spark, snapshots, "upto")[-1:] if snapshots else []
+    return [f"{snapshots}/upto={n}" for n in upto] + [
+        f"{path}/batch_id={n}" for n in _numbers(spark, path, "batch_id")
+        if n > max(upto, default=-1) and (last is None or n <= last)]
+
+
+def _added_up(spark: SparkSession, paths: list[str]) -> DataFrame:
+    total = sum_by_grain(_read(spark, paths, TOTALS_SCHEMA), TIER_GRAIN, {m: m for m in MEASURES})
+    return total.select(*TIER_GRAIN, *(F.col(m).cast(TOTALS_SCHEMA[m].dataType).alias(m) for m in MEASURES))
+
+
+def current_totals(spark: SparkSession, path: str, snapshots: str | None = None) -> DataFrame:
+    """The total of each grain over all micro-batches written by :func:`start_totals`.
+
+    With ``snapshots`` (written by :func:`snapshot_totals`), only the newest
+    snapshot and the micro-batches after it are read.
+    """
+    return _added_up(spark, [p for d in (RECEIPTS, RETURNS)
+                             for p in _sums(spark, f"{path}/{d}", snapshots and f"{snapshots}/{d}")])
 
 
-def snapshot_totals(spark: SparkSession, path: str, snapshots: str) -> int | None:
-    """Write the current totals as ``<snapshots>/upto=<last batch>``; returns that batch id.
+def snapshot_totals(spark: SparkSession, path: str, snapshots: str) -> dict[str, int]:
+    """Add up the micro-batches of each direction into ``<snapshots>/<direction>/upto=<n>``; returns each ``n``.
 
-    Run it now and then beside a long-running stream; readers then skip the
-    batch folders the snapshot covers.
+    Run it now and then beside a long-running stream. The newest micro-batch
+    may still be in writing, so it is left for the next snapshot.
     """
-    batches = [int(d.split("=", 1)[1]) for d in files.child_dirs(spark, path) if d.startswith("batch_id=")]
-    if not batches:
-        return None
-    last = max(batches)
-    if last == _latest_snapshot(spark, snapshots):
-        return last
-    log = spark.read.parquet(path).where(F.col("batch_id") <= last)
-    _latest(spark, log, snapshots).write.mode("errorifexists").parquet(f"{snapshots}/upto={last}")
-    return last
+    done = {}
+    for d in (RECEIPTS, RETURNS):
+        complete = _numbers(spark, f"{path}/{d}", "batch_id")[:-1]
+        if not complete:
+            continue
+        done[d] = complete[-1]
+        if done[d] not in _numbers(spark, f"{snapshots}/{d}", "upto"):
+            _added_up(spark, _sums(spark, f"{path}/{d}", f"{snapshots}/{d}", done[d])).write.parquet(
+                f"{snapshots}/{d}/upto={done[d]}")
+    return done

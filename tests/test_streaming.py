@@ -1,6 +1,7 @@
 """Streaming forms give the batch results whatever the arrival order, batch sizes and restarts."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -43,12 +44,11 @@ def test_receipt_stream_in_many_batches_with_restart(spark, work_dir):
     _move(spark, chunks[:3], incoming)
     out, ckpt = f"{work_dir}/out", f"{work_dir}/ckpt"
     stream = S.read_stream(spark, incoming, "asn_receipts", max_files_per_trigger=1)
-    S.start_append(S.stream_receipt_movements(stream, inputs, CFG), out, ckpt).awaitTermination()
+    S.start_movements(stream, inputs, CFG, out, ckpt).awaitTermination()
     _move(spark, chunks[3:], incoming)
     stream = S.read_stream(spark, incoming, "asn_receipts", max_files_per_trigger=2)
-    S.start_append(S.stream_receipt_movements(stream, inputs, CFG), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
-    assert rows_of(got) == rows_of(receipt_movements(inputs, CFG))
+    S.start_movements(stream, inputs, CFG, out, ckpt).awaitTermination()
+    assert rows_of(S.streamed_movements(spark, out)) == rows_of(receipt_movements(inputs, CFG))
 
 
 def test_ledger_totals_stream_with_restart(spark, work_dir):
@@ -64,17 +64,54 @@ def test_ledger_totals_stream_with_restart(spark, work_dir):
     def run():
         r = S.read_stream(spark, rin, "asn_receipts", max_files_per_trigger=1)
         d = S.read_stream(spark, din, "dispatch_lines", max_files_per_trigger=1)
-        S.start_totals(S.stream_grain_totals(r, d, inputs, CFG), out, ckpt).awaitTermination()
+        for query in S.start_totals(r, d, inputs, CFG, out, ckpt):
+            query.awaitTermination()
 
     run()
     snaps = f"{work_dir}/snapshots"
-    first = S.snapshot_totals(spark, out, snaps)
-    assert first is not None
+    assert S.snapshot_totals(spark, out, snaps) == {"receipts": 0}
     _move(spark, r_chunks[2:], rin)
     _move(spark, d_chunks[1:], din)
     run()
     expected = rows_of(ledger_grain_sums(inputs, CFG))
     assert rows_of(S.current_totals(spark, out)) == expected
     assert rows_of(S.current_totals(spark, out, snaps)) == expected
-    assert S.snapshot_totals(spark, out, snaps) > first
+    assert S.snapshot_totals(spark, out, snaps) == {"receipts": 2, "returns": 1}
     assert rows_of(S.current_totals(spark, out, snaps)) == expected
+
+
+def test_a_micro_batch_run_again_replaces_its_result(spark, work_dir):
+    inputs = inputs_of(spark, data_dir("odd"))
+    incoming, out, ckpt = (f"{work_dir}/{x}" for x in ("incoming", "out", "ckpt"))
+    inputs.asn_receipts.coalesce(1).write.parquet(incoming)
+    for _ in range(2):
+        S.start_movements(S.read_stream(spark, incoming, "asn_receipts"), inputs, CFG, out, ckpt).awaitTermination()
+        assert rows_of(S.streamed_movements(spark, out)) == rows_of(receipt_movements(inputs, CFG))
+        # Without its commit, the micro-batch counts as unfinished.
+        for name in ("0", ".0.crc"):
+            if os.path.exists(f"{ckpt}/commits/{name}"):
+                os.remove(f"{ckpt}/commits/{name}")
+
+
+def test_empty_streams_give_empty_results(spark, work_dir):
+    inputs = inputs_of(spark, data_dir("odd"))
+    incoming = f"{work_dir}/incoming"
+    os.mkdir(incoming)
+    receipts, lines = (S.read_stream(spark, incoming, t) for t in ("asn_receipts", "dispatch_lines"))
+    for query in (S.start_movements(receipts, inputs, CFG, f"{work_dir}/m", f"{work_dir}/cm"),
+                  *S.start_totals(receipts, lines, inputs, CFG, f"{work_dir}/t", f"{work_dir}/ct")):
+        query.awaitTermination()
+    assert S.streamed_movements(spark, f"{work_dir}/m").collect() == []
+    totals = S.current_totals(spark, f"{work_dir}/t")
+    assert totals.columns == ledger_grain_sums(inputs, CFG).columns and totals.collect() == []
+
+
+def test_a_micro_batch_reads_only_the_lines_it_names(spark):
+    inputs = inputs_of(spark, data_dir("odd"))
+    some = inputs.asn_receipts.where("asn_detail_id is not null").orderBy("id").limit(5)
+    wanted = {r.asn_detail_id for r in some.collect()}
+    lines = S.named_rows(inputs.asn_lines, "id", some.select("asn_detail_id"), CFG.broadcast_max_bytes)
+    expected = inputs.asn_lines.where(F.col("id").isin(*wanted))
+    assert rows_of(lines) == rows_of(expected)
+    scan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id" in scan and "LessThanOrEqual(id" in scan and "BroadcastHashJoin" in scan
