@@ -171,11 +171,16 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     open_parts = (placed.where("node != least and node != most").groupBy("part").agg(F.min("component").alias("p"), F.max("component").alias("q"))
                   .where("p != q").select("part"))
     rest = table(placed.where("node != least and node != most").join(open_parts, "part").select("part", "node", "band", "component"), "open-parts")
-    rest = rest.join(rest.groupBy("node", "band").agg(F.collect_list("part").alias("parts")), ["node", "band"]).join(bits, ["node", "band"])
-    more = (rest.alias("x").join(rest.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("x.node") < F.col("y.node"))
-                                 & (F.col("x.component") != F.col("y.component")) & _close(percent)
-                                 & (F.array_min(F.array_intersect("x.parts", "y.parts")) == F.col("x.part")))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    # Those of a part's largest group meet the others there, but not each other.
+    home = (rest.groupBy("part", "component").agg(F.count("*").alias("n"))
+            .groupBy("part").agg(F.max_by("component", F.struct("n", "component")).alias("home")))
+    common = rest.groupBy("node", "band").agg(F.collect_list("part").alias("parts"))
+    rest = rest.join(home, "part").join(common, ["node", "band"]).join(bits, ["node", "band"])
+    more = (rest.where("component != home").alias("x")
+            .join(rest.alias("y"), (F.col("x.part") == F.col("y.part")) & (F.col("x.component") != F.col("y.component"))
+                  & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") < F.col("y.node"))) & _close(percent)
+                  & (F.array_min(F.array_intersect("x.parts", "y.parts")) == F.col("x.part")))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     more = table(more, "candidates")
     if not more.isEmpty():
         links = links.union(_verified(more, docs, first, size, percent))
