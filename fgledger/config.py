@@ -8,7 +8,7 @@ used as defaults, so a caller can change one without touching the plans.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Ledger dates on or after this day are rebuilt by a refresh.
 DEFAULT_CUTOFF = dt.date(2026, 1, 1)
@@ -46,11 +46,8 @@ class LedgerConfig:
     audit_user: str = "rbac_user_superuser"
     tenant_id: str = "root"
     event_name: str = "daily_lm_st_product_inbound_event"
-    # Year suffix of per-warehouse archive tables.
-    archive_year: int = 2025
     # Broadcast a dimension only when Spark's size estimate is below this.
     broadcast_max_bytes: int = 64 * 1024 * 1024
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_run_ts(self, run_ts: dt.datetime | None = None) -> "LedgerConfig":
         """Return a copy whose run time is fixed (now, if not given)."""

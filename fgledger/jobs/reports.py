@@ -13,9 +13,13 @@ from fgledger.plans import reports as R
 LATE_ROWS_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
 
 
+def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    return R.ledger_rows(inputs_of(spark, root), job_config())
+
+
 def top_items_by_net_quantity(spark: SparkSession, root: str) -> DataFrame:
     """Per warehouse, the ten materials with the largest net inbound quantity."""
-    return R.top_items(inputs_of(spark, root), job_config(), 10)
+    return R.top_items(_ledger(spark, root), 10)
 
 
 def return_rate_by_item(spark: SparkSession, root: str) -> DataFrame:
@@ -30,22 +34,23 @@ def batch_net_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_inbound_by_line(spark: SparkSession, root: str) -> DataFrame:
     """Daily inbound per production line with a running total."""
-    return R.daily_by_line(inputs_of(spark, root), job_config())
+    return R.daily_by_line(_ledger(spark, root))
 
 
 def team_weighted_output(spark: SparkSession, root: str) -> DataFrame:
     """Net quantity and weighted output per team."""
-    return R.team_output(inputs_of(spark, root), job_config())
+    inputs = inputs_of(spark, root)
+    return R.team_output(R.ledger_rows(inputs, job_config()), inputs.shift_teams)
 
 
 def qualified_share_by_item(spark: SparkSession, root: str) -> DataFrame:
     """Per material, the share of net quantity in qualified-goods storage."""
-    return R.qualified_share(inputs_of(spark, root), job_config())
+    return R.qualified_share(_ledger(spark, root))
 
 
 def warehouse_monthly_inbound(spark: SparkSession, root: str) -> DataFrame:
     """Monthly net inbound per warehouse."""
-    return R.monthly_by_warehouse(inputs_of(spark, root), job_config())
+    return R.monthly_by_warehouse(_ledger(spark, root))
 
 
 def ledger_control_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -55,12 +60,12 @@ def ledger_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_tier_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Grains present in both the live and the archive tier."""
-    return R.tier_overlap(inputs_of(spark, root), job_config())
+    return R.tier_overlap(_ledger(spark, root))
 
 
 def negative_net_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     """Ledger grains with a negative net quantity."""
-    return R.negative_rows(inputs_of(spark, root), job_config())
+    return R.negative_rows(_ledger(spark, root))
 
 
 def late_rows_ledger_delta(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Reports over the ledger and its movements.
 
-Each reads the ledger of both tiers (or the signed movements) and reduces
-it with one more aggregation; windows partition by a low-cardinality key
-(warehouse or production line) and the per-warehouse top-k uses a window
-group limit, so each task keeps only its top rows before the shuffle.
+Reports of ledger rows take them as a table with ``tier``: either the stored
+ledger (:func:`fgledger.sinks.ledger_table.read_stored`), or rows built from the
+documents by :func:`ledger_rows`. Each reduces them with one more aggregation;
+windows partition by a low-cardinality key (warehouse or production line) and
+the per-warehouse top-k uses a window group limit, so each task keeps only its
+top rows before the shuffle. Reports that need single movements read the documents.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from fgledger.config import LedgerConfig
 from fgledger.functions import timestamp_ntz_lit
 from fgledger.operators.joins import bounded_broadcast
-from fgledger.plans.ledger import MEASURES, TIER_GRAIN, aggregate_ledger, grain_sums
+from fgledger.plans.ledger import MEASURES, TIER_GRAIN, aggregate_ledger
 from fgledger.plans.movements import signed_movements
 from fgledger.schemas import GRAIN
 from fgledger.sources.tables import LedgerInputs
@@ -24,8 +26,8 @@ from fgledger.sources.tables import LedgerInputs
 D38 = "decimal(38,4)"
 
 
-def _both_tiers(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
-    """Ledger rows of both tiers with grain, date and measures only.
+def ledger_rows(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+    """Ledger rows of both tiers with grain, date and measures only, built from the documents.
 
     The descriptive lookups of the full ledger are left out: an unused left
     join is not removed by the optimizer, and these reports need none.
@@ -33,9 +35,9 @@ def _both_tiers(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     return aggregate_ledger(signed_movements(inputs, cfg), cfg.workorder_types)
 
 
-def top_items(inputs: LedgerInputs, cfg: LedgerConfig, k: int = 10) -> DataFrame:
+def top_items(ledger: DataFrame, k: int = 10) -> DataFrame:
     """Per warehouse, the ``k`` materials with the largest net quantity."""
-    g = (_both_tiers(inputs, cfg).groupBy("company_id", "material_id")
+    g = (ledger.groupBy("company_id", "material_id")
          .agg(F.sum("quantity").cast(D38).alias("quantity"))
          .where(F.col("quantity").isNotNull()))
     w = Window.partitionBy("company_id").orderBy(F.col("quantity").desc(), F.col("material_id").asc())
@@ -66,9 +68,9 @@ def batch_balance(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
                     (F.col("received") - F.col("returned")).cast(D38).alias("net"), "movements")
 
 
-def daily_by_line(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+def daily_by_line(ledger: DataFrame) -> DataFrame:
     """Daily inbound per production line with a running total per line."""
-    g = _both_tiers(inputs, cfg).groupBy("date", "production_line").agg(
+    g = ledger.groupBy("date", "production_line").agg(
         F.sum("quantity").cast(D38).alias("quantity"),
         F.sum("hourly_output").cast("decimal(38,8)").alias("hourly_output"),
         F.sum("c_lot_quantity").cast(D38).alias("c_lot_quantity"),
@@ -79,11 +81,12 @@ def daily_by_line(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
                     F.sum("quantity").over(w).cast(D38).alias("running_quantity"), "ledger_rows")
 
 
-def team_output(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+def team_output(ledger: DataFrame, shift_teams: DataFrame) -> DataFrame:
     """Per team, net quantity and weighted output over the team's shifts."""
-    led = _both_tiers(inputs, cfg)
-    s = bounded_broadcast(inputs.shift_teams.select(F.col("id").alias("_shift"), F.col("team_id").alias("team"),
-                                                    F.col("team_code").alias("_code")))
+    # A stored ledger has its own team_code, so only the columns needed are joined.
+    led = ledger.select(F.col("team_id"), "quantity", "hourly_output")
+    s = bounded_broadcast(shift_teams.select(F.col("id").alias("_shift"), F.col("team_id").alias("team"),
+                                             F.col("team_code").alias("_code")))
     j = led.join(s, led["team_id"] == s["_shift"], "left")
     return j.groupBy("team").agg(
         F.min("_code").alias("team_code"),
@@ -92,9 +95,9 @@ def team_output(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
         F.countDistinct("team_id").alias("shifts"))
 
 
-def qualified_share(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+def qualified_share(ledger: DataFrame) -> DataFrame:
     """Per material, the share of net quantity held in qualified-goods storage."""
-    g = _both_tiers(inputs, cfg).groupBy("material_id").agg(
+    g = ledger.groupBy("material_id").agg(
         F.sum("quantity").cast(D38).alias("quantity"),
         F.sum("c_lot_quantity").cast(D38).alias("c_lot_quantity"))
     share = F.when(F.col("quantity") != 0,
@@ -102,9 +105,9 @@ def qualified_share(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     return g.withColumn("qualified_share", share)
 
 
-def monthly_by_warehouse(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+def monthly_by_warehouse(ledger: DataFrame) -> DataFrame:
     """Monthly net inbound per warehouse."""
-    led = _both_tiers(inputs, cfg).withColumn("month", F.trunc("date", "month"))
+    led = ledger.withColumn("month", F.trunc("date", "month"))
     return led.groupBy("company_id", "month").agg(
         F.sum("quantity").cast(D38).alias("quantity"),
         F.sum("hourly_output").cast("decimal(38,8)").alias("hourly_output"),
@@ -132,13 +135,12 @@ def control_totals(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
         F.count(F.when(F.col("quantity") == 0, 1)).alias("zero_rows"))
 
 
-def tier_overlap(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+def tier_overlap(ledger: DataFrame) -> DataFrame:
     """Grains present in both tiers, with each tier's quantity and their sum.
 
     Pivoting the tier inside one aggregation replaces a NULL-safe self join.
     """
-    g = grain_sums(signed_movements(inputs, cfg))
-    p = g.groupBy(*GRAIN).agg(
+    p = ledger.groupBy(*GRAIN).agg(
         F.count(F.when(F.col("tier") == "live", 1)).alias("_live"),
         F.count(F.when(F.col("tier") == "archive", 1)).alias("_archive"),
         F.sum(F.when(F.col("tier") == "live", F.col("quantity"))).cast("decimal(28,4)").alias("live_quantity"),
@@ -148,9 +150,9 @@ def tier_overlap(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
                     (F.col("live_quantity") + F.col("archive_quantity")).cast("decimal(29,4)").alias("net_quantity"))
 
 
-def negative_rows(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+def negative_rows(ledger: DataFrame) -> DataFrame:
     """Ledger grains where returns exceed receipts."""
-    return grain_sums(signed_movements(inputs, cfg)).where(F.col("quantity") < 0).select(*TIER_GRAIN, *MEASURES)
+    return ledger.where(F.col("quantity") < 0).select(*TIER_GRAIN, *MEASURES)
 
 
 def late_rows_delta(inputs: LedgerInputs, cfg: LedgerConfig, as_of: dt.datetime) -> DataFrame:

@@ -1,15 +1,16 @@
 """Archive shards: each warehouse's archive rows of a document table.
 
 The source systems archive each warehouse's 2025 documents into tables of its
-own. Two export layouts carry them:
+own. Three export layouts carry them:
 
 * a combined table, where ``archive_shard`` names the archive a row came from
-  (NULL for live rows); and
+  (NULL for live rows);
 * a partitioned export, ``<root>/<table>/archive_shard=<warehouse>/``, where
   each archive is a directory, so a missing archive can be detected from the
-  directory listing and a scan reads only the online warehouses' folders.
+  directory listing and a scan reads only the online warehouses' folders; and
+* the archive tables exported one by one, under their own names with the year.
 
-In both, a shard contributes only rows of its own warehouse, and only online
+In all, a shard contributes only rows of its own warehouse, and only online
 warehouses (the registry) are read. All shards are read as one relation, so
 one plan covers every warehouse instead of one query per warehouse.
 """
@@ -20,8 +21,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fgledger.schemas import INPUT_SCHEMAS
+from fgledger.sinks import files
 
 # Warehouse ids become folder names; only plain codes are accepted.
 _WAREHOUSE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{0,63}")
@@ -122,21 +125,46 @@ def scan_shards(spark: SparkSession, root: str, table: str, ids,
     unless ``on_missing="skip"``, in which case it contributes nothing. Rows
     stored in another warehouse's archive are dropped.
     """
+    table_root = f"{root.rstrip('/')}/{table}"
+    found = _archives_found(table, ids, shard_folders(spark, table_root), on_missing)
+    schema = INPUT_SCHEMAS[table]
+    if not found:
+        return spark.createDataFrame([], schema)
+    df = (spark.read.schema(schema).option("basePath", table_root)
+          .parquet(*[f"{table_root}/archive_shard={i}" for i in found])
+          .select(*[F.col(f.name) for f in schema.fields]))
+    return df.where(F.col("archive_shard") == F.col("warehouse_id"))
+
+
+def _archives_found(table: str, ids, present: set[str], on_missing: str) -> list[str]:
+    """Those of the warehouses ``ids`` that have an archive; one without any is an error unless skipped."""
     if on_missing not in ("fail", "skip"):
         raise ValueError("on_missing must be 'fail' or 'skip'")
     wanted = validate_warehouse_ids(ids)
-    table_root = f"{root.rstrip('/')}/{table}"
-    present = shard_folders(spark, table_root)
     missing = [i for i in wanted if i not in present]
     if missing and on_missing == "fail":
         raise MissingShardError(f"{table}: no archive for online warehouses {missing}")
+    return [i for i in wanted if i in present]
+
+
+def scan_archive_tables(spark: SparkSession, root: str, table: str, ids, year: int,
+                        on_missing: str = "fail") -> DataFrame:
+    """Read one year's archives of warehouses ``ids``, each exported as the table ``<root>/<table><year>_<warehouse>``.
+
+    The result equals that of :func:`scan_shards`: ``archive_shard`` names the
+    archive that a row came from, and missing archives and misplaced rows are
+    treated alike.
+    """
+    prefix = f"{table}{int(year)}_"
+    present = {d.removeprefix(prefix) for d in files.child_dirs(spark, root) if d.startswith(prefix)}
+    found = _archives_found(table, ids, present, on_missing)
     schema = INPUT_SCHEMAS[table]
-    paths = [f"{table_root}/archive_shard={i}" for i in wanted if i in present]
-    if not paths:
+    if not found:
         return spark.createDataFrame([], schema)
-    df = (spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
-          .select(*[F.col(f.name) for f in schema.fields]))
-    return df.where(F.col("archive_shard") == F.col("warehouse_id"))
+    stored = StructType([f for f in schema.fields if f.name != "archive_shard"])
+    df = spark.read.schema(stored).parquet(*[f"{root.rstrip('/')}/{prefix}{i}" for i in found])
+    df = df.withColumn("archive_shard", F.regexp_extract("_metadata.file_path", f"/{prefix}([^/]+)/[^/]+$", 1))
+    return df.where(F.col("archive_shard") == F.col("warehouse_id")).select(*schema.names)
 
 
 def scan_live(spark: SparkSession, root: str, table: str) -> DataFrame:

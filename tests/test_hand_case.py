@@ -177,6 +177,35 @@ def test_missing_shard_fails_before_writing(spark, work_dir):
     assert skipped.asn_receipts.where(F.col("archive_shard") == "W2").count() == 0
 
 
+def test_archive_tables_of_a_year_equal_the_shards(spark, work_dir):
+    from fgledger.sources.shards import scan_archive_tables, scan_shards
+    c = standard_case()
+    c.receipt("B1", "P1", 2, "GOOD", "1", wh="W2", shard="W2")
+    c.receipt("B1", "P1", 3, "GOOD", "1", wh="W1", shard="W2")   # misplaced
+    receipts = c.inputs(spark).asn_receipts
+    export_by_shard(receipts, f"{work_dir}/export", "asn_receipts", shards=["W1", "W2"])
+    for w in ("W1", "W2"):
+        receipts.where(F.col("archive_shard") == w).drop("archive_shard").write.parquet(f"{work_dir}/asn_receipts2025_{w}")
+    got = scan_archive_tables(spark, work_dir, "asn_receipts", ["W1", "W2"], 2025)
+    expected = scan_shards(spark, f"{work_dir}/export", "asn_receipts", ["W1", "W2"])
+    assert got.columns == expected.columns and sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert {r.archive_shard for r in got.collect()} >= {"W2"}
+    with pytest.raises(MissingShardError, match="W2"):
+        scan_archive_tables(spark, work_dir, "asn_receipts", ["W2"], 2024)
+    assert scan_archive_tables(spark, work_dir, "asn_receipts", ["W2"], 2024, on_missing="skip").count() == 0
+
+
+def test_reports_take_the_stored_ledger(spark, work_dir):
+    from fgledger.plans import reports as R
+    from fgledger.sinks.ledger_table import read_stored
+    inputs = standard_case().inputs(spark)
+    refresh_ledger(spark, inputs, f"{work_dir}/ledger", f"{work_dir}/log", CFG)
+    stored, built = read_stored(spark, f"{work_dir}/ledger"), R.ledger_rows(inputs, CFG)
+    for report in (R.top_items, R.daily_by_line, R.qualified_share, R.monthly_by_warehouse, R.tier_overlap, R.negative_rows,
+                   lambda ledger: R.team_output(ledger, inputs.shift_teams)):
+        assert sorted(map(str, report(stored).collect())) == sorted(map(str, report(built).collect()))
+
+
 def test_shard_ids_are_validated(spark):
     from fgledger.sources.shards import validate_warehouse_ids
     assert validate_warehouse_ids(["W2", "W1", None, "W1"]) == ["W1", "W2"]
