@@ -46,12 +46,14 @@ def _fingerprints(lines: DataFrame, shortest: int, longest: int) -> DataFrame:
               .withColumn("whole", F.sum("words").over(group) >= shortest)
               .withColumn("group", F.xxhash64("own")))
     least = F.min(F.when(F.col("whole"), F.struct("group", "line"))).over(near(0, longest - shortest))
-    around = {"before": near(-longest, -1), "after": near(0, shortest + longest)}
     picked = groups.withColumn("least", least["line"]).withColumn("picked", F.collect_set("least").over(near(shortest - longest, 0)))
-    for name, window in around.items():
-        picked = picked.withColumn(name, F.collect_list(F.struct("hash", "line")).over(window))
+    lines_in = lambda window: F.collect_list(F.struct("hash", "line")).over(window)
+    # What follows is measured from the end of the group, whose last line can be of any length.
+    picked = (picked.withColumn("before", lines_in(near(-longest, -1))).withColumn("after", lines_in(near(0, longest - 1)))
+              .withColumn("after", F.lead("after").over(Window.partitionBy(*KEY).orderBy("at")))
+              .withColumn("after", F.last("after").over(group)))
     return (picked.where(F.col("whole") & F.array_contains("picked", F.col("line")))
-            .withColumn("after", F.filter("after", lambda x: x["line"] > F.col("last")))
+            .withColumn("after", F.coalesce("after", F.array().cast("array<struct<hash:bigint,line:int>>")))
             .select(*KEY, "line", "last", "group", "before", "after"))
 
 

@@ -86,9 +86,10 @@ def test_repeated_passages_are_removed_after_the_first(spark):
     assert rows[6].text == "" and rows[10].repeated == [0, 2]
 
 
-def test_line_removal_finds_every_long_repeat_and_no_short_one(spark):
+@pytest.mark.parametrize("sizes", [[4, 12, 25, 45, 70], [3, 7, 20, 100, 250, 400]])
+def test_line_removal_finds_every_long_repeat_and_no_short_one(spark, sizes):
     r = random.Random(5)
-    pool = [prose(k, r.choice([4, 12, 25, 45, 70])).replace("\n", " ").strip() for k in range(60)]
+    pool = [prose(k, r.choice(sizes)).replace("\n", " ").strip() for k in range(60)]
     docs = ["\n".join(r.choice(pool) for _ in range(r.randint(1, 12))) for _ in range(40)]
     rows = {x.doc_id: set(x.repeated or []) for x in line_dedup.remove_repeated_lines(documents(spark, docs)).collect()}
     lines = [[" ".join(x.split()) for x in d.split("\n")] for d in docs]
@@ -105,6 +106,13 @@ def test_line_removal_finds_every_long_repeat_and_no_short_one(spark):
                        for a in range(len(own)) for b in range(a + 1, len(own) + 1))
 
 
+def test_short_lines_behind_a_long_repeated_one_are_removed(spark):
+    line = lambda seed, n: prose(seed, n).replace("\n", " ").strip()
+    copied = "\n".join([line(1, 360), line(2, 7), line(3, 30)])
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents(spark, [copied + "\n" + line(4, 20), copied + "\n" + line(5, 20)])).collect()}
+    assert rows[0].repeated is None and rows[1].repeated == [0, 1, 2]
+
+
 def test_line_removal_of_repeated_rows_and_of_nothing(spark):
     docs = documents(spark, [prose(1, 80), prose(1, 80), None])
     rows = line_dedup.remove_repeated_lines(docs.union(docs)).collect()
