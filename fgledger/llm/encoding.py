@@ -22,25 +22,27 @@ from fgledger.llm.flat_text import utf8
 REMEMBERED = 400_000
 
 
-def _cuts() -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of bytes, whether a token always begins at the first of them, and whether at the second.
+def _cuts() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pair of bytes, whether a token always begins at the first of them, whether at the second, and whether at the second if no white space stands before the first.
 
     A blank before a visible character begins a token; letters and digits never
     share one with the marks named here, nor a line break with visible
-    characters. Only bytes that can't begin an unusual blank count as visible.
+    characters. Of several line breaks, the last one can be a token of its own
+    before a visible character only, so there they stay with what follows.
+    Only bytes that can't begin an unusual blank count as visible.
     """
     alnum = [ord(c) for c in string.ascii_letters + string.digits]
     visible = list(range(0x21, 0x7F))
     lead = [*range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-    first, second = np.zeros((2, 256, 256), bool)
+    first, second, lone = np.zeros((3, 256, 256), bool)
     first[32, visible + lead] = True
     second[np.ix_(alnum, [ord(c) for c in '.,;:!?()"'])] = True
-    second[10, alnum] = True
     second[visible, 10] = True
-    return first.ravel(), second.ravel()
+    lone[10, alnum] = True
+    return first.ravel(), second.ravel(), lone.ravel()
 
 
-AT_FIRST, AT_SECOND = _cuts()
+AT_FIRST, AT_SECOND, AT_SECOND_IF_LONE = _cuts()
 
 
 def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -51,6 +53,7 @@ def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         pair = (data[:-1].astype(np.uint16) << 8) | data[1:]
         mark[:-2] = AT_FIRST[pair]
         mark[1:-1] |= AT_SECOND[pair]
+        mark[2:-1] |= AT_SECOND_IF_LONE[pair[1:]] & (data[:-2] > 0x20) & (data[:-2] < 0x7F)
     mark[offsets] = True
     at = np.flatnonzero(mark)
     parts = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))

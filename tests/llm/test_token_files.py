@@ -1,11 +1,13 @@
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fgledger.llm import bins, packing, simple8b, token_files
+from fgledger.llm import bins, encoding, packing, simple8b, token_files
 from fgledger.session import new_work_dir
 
 from .rows import documents, texts
@@ -27,6 +29,20 @@ def test_packed_words_give_the_ids_back(n, high):
     assert np.array_equal(simple8b.unpack(words, blocks, n), ids)
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_those_of_whole_texts(name):
+    r = random.Random(2)
+    parts = ["\n", "\n\n", "\n\n\n\n", " ", "  ", "\t", "\r\n", "\u3000", "\xa0", "\x85", "a", "The", "end", "7", "2024", ".", ",", "(", "'s", '"', "#", "é", "日本", "🎉"]
+    docs = [f"x{gap}{after}" for gap in ("\n", "\n\n", "\n\n\n\n", " \n", "\r\n") for after in ("a", "Then", "7")]
+    docs += ["".join(r.choice(parts) for _ in range(r.randint(1, 12))) for _ in range(20_000)]
+    path = os.path.join(TOKENIZERS, name)
+    ids, offsets = encoding.Encoder(path).encode(pa.array(docs))
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(docs, add_special_tokens=False)]
+    wrong = [d for d, own, a, b in zip(docs, want, offsets, offsets[1:]) if ids[a:b].tolist() != own]
+    assert not wrong, wrong[:5]
+
+
 @needs_tokenizers
 def test_token_files_hold_all_documents_in_order(spark):
     path = new_work_dir(spark, "test-token-files")
