@@ -6,7 +6,8 @@ as good as the address. How strongly a word reveals a value is estimated from
 the corpus, as the share of the value's information content that the word
 carries: the pointwise mutual information of both over the information content
 of the value. Words near a value that carry :data:`DISCLOSED` of it or more, in
-enough documents and in different passages, are marked too.
+enough documents and in different passages, are marked too, wherever they stand:
+a name left in a heading would still give the address away.
 
 Documents without text hold nothing. Repeated rows get equal results, and each counts.
 """
@@ -38,9 +39,11 @@ DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
-TERM = pa.struct([("term", pa.int64()), ("value", pa.int64()), ("passage", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+TERM = pa.struct([("term", pa.int64()), ("value", pa.int64()), ("passage", pa.int64())])
 FOUND = ("doc_id long, version long, base array<struct<start:long, kind:int, end:long>>, "
-         "terms array<struct<term:long, value:long, passage:long, start:long, end:long>>")
+         "terms array<struct<term:long, value:long, passage:long>>")
+#: Bits by which most words are known not to be among the disclosing ones (2 MB, whatever their number).
+FILTER_BITS = 1 << 24
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -81,6 +84,15 @@ def _number(value: str) -> int:
     return int.from_bytes(blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _characters(data: np.ndarray, begin: int, end: int, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of a text begins in the bytes (and the text's end), and which characters are in a span."""
+    places = np.append(np.flatnonzero((data[begin:end] & 0xC0) != 0x80) + begin, end)
+    taken = np.zeros(len(places) - 1, bool)
+    for start, _, to in spans:
+        taken[start:to] = True
+    return places, taken
+
+
 def _search(part: pa.RecordBatch) -> pa.RecordBatch:
     texts = part["text"]
     data, offsets = utf8(texts)
@@ -97,11 +109,7 @@ def _search(part: pa.RecordBatch) -> pa.RecordBatch:
         first, last = found.first[k:k + 2]
         if not spans:
             continue
-        # Where each character begins in the bytes, and which characters are in a span.
-        places = np.append(np.flatnonzero((raw[begin[k]:begin[k + 1]] & 0xC0) != 0x80) + begin[k], begin[k + 1])
-        taken = np.zeros(len(text), bool)
-        for start, _, end in spans:
-            taken[start:end] = True
+        places, taken = _characters(raw, begin[k], begin[k + 1], spans)
         for start, kind, end in spans:
             i = first + np.searchsorted(found.end[first:last], places[start], side="right")
             j = first + np.searchsorted(found.start[first:last], places[end])
@@ -110,11 +118,11 @@ def _search(part: pa.RecordBatch) -> pa.RecordBatch:
             value = _number(f"{kind}:{text[start:end].lower()}")
             for w, at, to in zip(around, *(np.searchsorted(places, x[around]).tolist() for x in (found.start, found.end))):
                 if to - at > 2 and not taken[at:to].any():
-                    terms[t].append((int(found.hash[w].view(np.int64)), value, passage, at, to))
+                    terms[t].append((int(found.hash[w].view(np.int64)), value, passage))
     return pa.RecordBatch.from_arrays([
         part["doc_id"], part["version"],
         pa.array([[dict(zip(("start", "kind", "end"), x)) for x in own] for own in base], pa.list_(SPAN)),
-        pa.array([[dict(zip(("term", "value", "passage", "start", "end"), x)) for x in own] for own in terms], pa.list_(TERM)),
+        pa.array([[dict(zip(("term", "value", "passage"), x)) for x in dict.fromkeys(own)] for own in terms], pa.list_(TERM)),
     ], ["doc_id", "version", "base", "terms"])
 
 
@@ -128,6 +136,38 @@ def _word_counts(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts, pa.int64())], ["term", "n"])
 
 
+def _term_places(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """Where the ``telling`` terms stand in the texts, outside of values: a row for each document and term."""
+    slot = F.pmod("term", F.lit(FILTER_BITS))
+    rows = (telling.groupBy(F.shiftright(slot, 5).alias("at"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(term, {FILTER_BITS}) & 31 as int))")).alias("bits")).collect())
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[[r["at"] for r in rows]] = [r["bits"] for r in rows]
+    shared = docs.sparkSession.sparkContext.broadcast(bits)  # bounded by FILTER_BITS, not by the input
+
+    def scan(part: pa.RecordBatch) -> pa.RecordBatch:
+        texts, out = part["text"], []
+        data, offsets = utf8(texts)
+        found = words(texts, ALPHANUMERIC, lower=True)
+        place = found.hash & np.uint64(FILTER_BITS - 1)
+        likely = np.flatnonzero(shared.value[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & 1)
+        of, first = np.unique(found.text[likely], return_index=True)
+        for t, own in zip(of.tolist(), np.split(likely, first[1:])):
+            places, taken = _characters(data, offsets[t], offsets[t + 1], pattern_spans(texts[t].as_py()))
+            spans: dict[int, list[dict]] = {}
+            for term, at, to in zip(found.hash[own].view(np.int64).tolist(), *(np.searchsorted(places, x[own]).tolist() for x in (found.start, found.end))):
+                if not taken[at:to].any():
+                    spans.setdefault(term, []).append({"start": at, "kind": KINDS.index("term"), "end": to})
+            out += [(t, *x) for x in spans.items()]
+        which, terms, spans = zip(*out) if out else ((), (), ())
+        of = pa.array(which, pa.int64())
+        return pa.RecordBatch.from_arrays([part["doc_id"].take(of), part["version"].take(of), pa.array(terms, pa.int64()), pa.array(spans, pa.list_(SPAN))],
+                                          ["doc_id", "version", "term", "spans"])
+
+    likely = docs.mapInArrow(by_slices(scan), "doc_id long, version long, term long, spans array<struct<start:long, kind:int, end:long>>")
+    return likely.join(telling, "term")
+
+
 def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """Each document's ``doc_id``, the spans found by pattern (``base``) and those of words that disclose them (``added``).
 
@@ -138,7 +178,6 @@ def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED, least: int
     own = docs.selectExpr("cast(doc_id as long) doc_id", "xxhash64(text) version", "text")
     own.mapInArrow(by_slices(_search), FOUND).write.parquet(path)
     found = spark.read.parquet(path)
-    near = found.select("doc_id", "version", F.inline("terms"))
 
     total = found.count()
     pairs = (found.select(F.explode(F.array_distinct(F.transform("terms", lambda x: F.struct(x["term"], x["value"], x["passage"])))).alias("x")).select("x.*")
@@ -150,10 +189,12 @@ def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED, least: int
     both = F.least("both", "with_term", "with_value")  # a document can hold both in several passages
     shared = F.log(total * both / (F.col("with_term") * F.col("with_value")))
     telling = (pairs.join(values, "value").join(counts, "term")
-               .where(shared >= disclosed * F.log(F.lit(total) / F.col("with_value"))).select("term", "value"))
-    added = (near.join(telling, ["term", "value"])
+               .where(shared >= disclosed * F.log(F.lit(total) / F.col("with_value"))).select("term").distinct())
+    path = new_work_dir(spark, "disclosing-terms")
+    telling.write.parquet(path)
+    added = (_term_places(own, spark.read.parquet(path))
              .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-             .agg(F.array_sort(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end"))).alias("added")))
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("added")))
     return (found.join(added, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
             .select("doc_id", "version", "base", F.coalesce("added", F.array().cast("array<struct<start:long, kind:int, end:long>>")).alias("added")))
 

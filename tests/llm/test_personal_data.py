@@ -44,5 +44,18 @@ def test_words_that_give_values_away_are_marked(spark):
     assert clean[n + 6] == docs[n + 6].replace("other@example.org", "[email]")
 
 
+def test_words_that_give_values_away_are_marked_wherever_they_stand(spark):
+    near = lambda k: f"QUILLBERT\n{prose(k, 40)} é write to Quillbert at q.bert@example.org {prose(k + 90, 40)} quillbert"
+    docs = [*(near(k) for k in range(6)), prose(80, 30) + " says Quillbert, not quillbert@example.com", *(prose(k, 200) for k in range(200, 230)), None, ""]
+    table = documents(spark, docs)
+    found = personal_data.find_personal_data(table.union(table.where("doc_id = 1")))
+    rows = {r.doc_id: r for r in found.collect()}
+    for k, text in enumerate(docs):
+        want = [m.span() for m in re.finditer(r"(?i)quillbert(?!@)", text or "")]
+        assert [(x["start"], x["end"]) for x in rows[k].added if text[x["start"]:x["end"]].lower() == "quillbert"] == want
+    clean = [r.text or "" for r in personal_data.redact(table, found).collect()]
+    assert len(clean) == len(docs) and not any("quillbert" in t.lower() for t in clean)
+
+
 def test_an_empty_table_has_no_personal_data(spark):
     assert personal_data.find_personal_data(documents(spark, [""]).where("false")).count() == 0
