@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
@@ -87,6 +88,21 @@ def test_licences_are_found_in_lines_and_blocks(spark):
     assert "MIT" in [x["licence"] for x in rows[n + 1]]
 
 
+def test_licences_are_found_inside_longer_passages():
+    known = licences.Templates(licences.templates(), licences.LEAST_DICE)
+    find = lambda text: [(x["licence"], text[x["start"]:x["end"]]) for x in known.find(pa.array([text]))[0]]
+    inside = "Copyright 2021 Example Ltd. Released under the MIT License. See the LICENSE file for details."
+    assert find(inside) == [("MIT", "Released under the MIT License")]
+    wrapped = prose(1, 40) + "\nsome words é licensed under the Apache\nLicense, Version 2.0. More words follow\n" + prose(2, 40)
+    assert find(wrapped) == [("Apache-2.0", "licensed under the Apache\nLicense, Version 2.0")]
+    assert find("It is licensed under the Apache License, Version 1.1, as ever, by all of its authors.") == []
+    twice = "Released under the MIT License. " * 2 + "Then some more."
+    assert find(twice) == 2 * [("MIT", "Released under the MIT License")]
+    for name, text in licences.templates():
+        assert [x for x, _ in find(f"{prose(3, 30)} {text} {prose(4, 30)}")] == [name]
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "Unlicense"} <= {name for name, _ in licences.templates()}
+
+
 def test_token_counts_equal_the_best_cut_of_every_word(spark):
     pieces = {"▁": -4.0, "▁t": -5.1, "▁th": -6.2, "▁the": -3.3, "e": -4.4, "n": -4.5, "en": -5.05, "s": -4.7, "st": -5.3, "t": -4.9, "o": -5.0,
               "a": -5.2, "an": -5.45, "or": -5.6, "r": -5.5, "i": -5.7, "in": -5.9, "l": -6.0, "d": -6.1, "g": -6.3, "b": -6.45, "日本": -7.0}
