@@ -129,7 +129,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, size: int, pe
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
     own = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    texts = own.join(needed, ["doc_id", "version"]).groupBy("node").agg(F.first("text").alias("text"))
+    texts = (own.join(needed.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}),
+                      F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")))
+             .groupBy("node").agg(F.first("text").alias("text")))
     path = new_work_dir(docs.sparkSession, "texts")
     texts.write.parquet(path)
     texts = docs.sparkSession.read.parquet(path)
@@ -150,7 +152,9 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
         return spark.read.parquet(path)
 
     sketched = table(sketches(docs, size, percent), "sketches")
-    first = sketched.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "version")).alias("first")).select("node", "first.*")
+    # Documents without an id come last, so that each set has an id if any of its documents does.
+    first = (sketched.where("node is not null").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "version")).alias("first"))
+             .select("node", "first.doc_id", "first.version"))
     parts = sketched.where("band is not null").select(F.explode("parts").alias("part"), "band", "node")
     shared = parts.groupBy("part").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
     members = table(parts.join(shared, "part").distinct(), "shared-parts")

@@ -55,6 +55,13 @@ def test_near_copies_of_repeated_rows_and_of_nothing(spark):
     assert near_copies.near_copies(docs.where("false")).count() == 0
 
 
+def test_near_copies_of_documents_without_an_id(spark):
+    own = " ".join(prose(1, 200).split())
+    rows = [(None, own), (7, own), (5, own + " tail"), (None, own + " end"), (9, prose(2, 50))]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 5), (0, 5), (5, 5), (7, 5), (9, 9)]
+
+
 @pytest.mark.parametrize("n", [2, 40])
 def test_components_of_a_chain_and_a_star(spark, n):
     chain = [(k, k + 1) for k in range(n)]
