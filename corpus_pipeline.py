@@ -41,9 +41,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies."""
-    copies = near_copies(docs, size=5, percent=80).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """The document with the least id of each group of near copies. Others with the id of a copy, but another text, stay."""
+    copies = near_copies(docs, size=5, percent=80).where("component_id != doc_id").selectExpr("doc_id _doc", "version _version").distinct()
+    return docs.join(copies, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -140,9 +140,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, size: int, pe
 
 
 def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
-    """Each document's ``doc_id``, ``n_shingles`` (the size of its set) and ``component_id``.
+    """Each document's ``doc_id``, the hash of its text (``version``), ``n_shingles`` (the size of its set) and ``component_id``.
 
-    The latter is the least id of the documents it is linked with, directly or through others.
+    The last is the least id of the documents it is linked with, directly or through others.
     """
     spark = docs.sparkSession
 
@@ -194,9 +194,9 @@ def near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     least = by_node.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = by_node.join(least, "component").select("node", "component_id")
     return (sketched.where("main").join(ids, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def documents_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return near_copies(spark.read.parquet(f"{root}/documents.parquet"))
+    return near_copies(spark.read.parquet(f"{root}/documents.parquet")).drop("version")

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from fgledger.llm import line_dedup, near_copies
 from fgledger.llm.components import components
 
@@ -62,6 +63,12 @@ def test_near_copies_of_documents_without_an_id(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 5), (0, 5), (5, 5), (7, 5), (9, 9)]
 
 
+def test_a_document_with_the_id_of_a_near_copy_stays(spark):
+    own, other = " ".join(prose(1, 200).split()), prose(2, 90)
+    docs = spark.createDataFrame([(1, own), (2, own + " tail"), (2, other)], "doc_id long, text string")
+    assert sorted(corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [(1, own), (2, other)]
+
+
 @pytest.mark.parametrize("n", [2, 40])
 def test_components_of_a_chain_and_a_star(spark, n):
     chain = [(k, k + 1) for k in range(n)]
