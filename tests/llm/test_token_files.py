@@ -31,15 +31,19 @@ def test_packed_words_give_the_ids_back(n, high):
 
 @needs_tokenizers
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_those_of_whole_texts(name):
+def test_ids_equal_those_of_whole_texts(name, monkeypatch):
     r = random.Random(2)
-    parts = ["\n", "\n\n", "\n\n\n\n", " ", "  ", "\t", "\r\n", "\u3000", "\xa0", "\x85", "a", "The", "end", "7", "2024", ".", ",", "(", "'s", '"', "#", "é", "日本", "🎉"]
+    parts = ["\n", "\n\n", "\n\n\n\n", " ", "  ", "\t", "\r\n", "\u3000", "\xa0", "\x85", "a", "The", "end", "7", "2024", ".", ",", "(", "'s", '"', "#", "é", "日本", "🎉", "$$$", "×", "÷", "=", "\u0338", "|", "<|endoftext|>", "<", ">", "_", "ß", "Ç", "-"]
     docs = [f"x{gap}{after}" for gap in ("\n", "\n\n", "\n\n\n\n", " \n", "\r\n") for after in ("a", "Then", "7")]
     docs += ["".join(r.choice(parts) for _ in range(r.randint(1, 12))) for _ in range(20_000)]
     path = os.path.join(TOKENIZERS, name)
-    ids, offsets = encoding.Encoder(path).encode(pa.array(docs))
+    monkeypatch.setattr(encoding, "REMEMBERED", 2000)  # some are forgotten on the way
+    encoder, parts = encoding.Encoder(path), []
+    for at in range(0, len(docs), 4000):
+        ids, offsets = encoder.encode(pa.array(docs[at:at + 4000]))
+        parts += [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
     want = [e.ids for e in Tokenizer.from_file(path).encode_batch(docs, add_special_tokens=False)]
-    wrong = [d for d, own, a, b in zip(docs, want, offsets, offsets[1:]) if ids[a:b].tolist() != own]
+    wrong = [d for d, own, ids in zip(docs, want, parts, strict=True) if ids != own]
     assert not wrong, wrong[:5]
 
 
