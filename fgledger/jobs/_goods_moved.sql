@@ -1,13 +1,14 @@
--- Every counted piece of goods that came in or went back, in one shape.
-SELECT 'receipt' AS direction, line.warehouse_id AS site, line.archive_shard AS shard, line.incoming_batch AS batch,
-       got.item_code AS item, got.cargo_owner_code AS item_owner, line.cargo_owner_code AS org_code,
-       got.lot_att23 AS shift_text, got.receive_qty AS moved, got.lot_att02 AS area, got.cargo_owner_code AS area_owner,
-       got.update_time AS exported
-FROM asn_receipts got, asn_lines line
-WHERE row(line.id, line.warehouse_id, coalesce(line.archive_shard, '')) = row(got.asn_detail_id, got.warehouse_id, coalesce(got.archive_shard, ''))
-  AND list_contains(['WGRK', 'CJ_RK_OTHER'], line.type_id)
+-- Receipts on counted lines, and picks of completion returns with a lot record. Live and archive rows never meet.
+SELECT 'receipt' AS direction, l.warehouse_id AS site, l.archive_shard AS shard, l.incoming_batch AS batch,
+       r.item_code AS item, r.cargo_owner_code AS item_owner, l.cargo_owner_code AS org_code,
+       r.lot_att23 AS shift_text, r.receive_qty AS moved, r.lot_att02 AS area, r.cargo_owner_code AS area_owner,
+       r.update_time AS exported, l.id AS line_id, r.id AS document_id, 0 AS place
+FROM asn_receipts r
+JOIN asn_lines l ON l.id = r.asn_detail_id AND l.warehouse_id = r.warehouse_id AND l.archive_shard IS NOT DISTINCT FROM r.archive_shard
+WHERE l.type_id IN ('WGRK', 'CJ_RK_OTHER')
 UNION ALL
-SELECT 'return', sent.warehouse_id, sent.archive_shard, sent.erp_lot, sent.item_code, sent.cargo_owner_code, sent.cargo_owner_code,
-       sent.res_emp_code, -sent.pick.qty, lot.lot_att02, lot.cargo_owner_code, sent.create_time
-FROM stock_lots lot, (FROM dispatch_lines SELECT *, unnest(picks) AS pick WHERE receipt_large_category_code = 'WGTH') sent
-WHERE row(lot.warehouse_id, lot.lot_code, coalesce(lot.archive_shard, '')) = row(sent.warehouse_id, sent.pick.lot_code, coalesce(sent.archive_shard, ''))
+SELECT 'return', p.warehouse_id, p.archive_shard, p.erp_lot, p.item_code, p.cargo_owner_code, p.cargo_owner_code,
+       p.res_emp_code, -p.pick.qty, s.lot_att02, s.cargo_owner_code, p.create_time,
+       p.id, p.pick.pick_id, p.place
+FROM (SELECT *, unnest(picks) AS pick, generate_subscripts(picks, 1) AS place FROM dispatch_lines WHERE receipt_large_category_code = 'WGTH') p
+JOIN stock_lots s ON s.lot_code = p.pick.lot_code AND s.warehouse_id = p.warehouse_id AND s.archive_shard IS NOT DISTINCT FROM p.archive_shard

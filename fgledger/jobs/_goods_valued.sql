@@ -10,24 +10,24 @@ WITH material AS (
 ), process_class AS (
     SELECT item_id AS id, allow_val_range AS class FROM item_props WHERE ext_prop_name = '工艺分类'
 ), planned AS (
-    SELECT material_batch AS batch, plan_begin_date, workorder_type, if(validflag = '1', region_name, NULL) AS production_line
+    SELECT material_batch AS batch, plan_begin_date, workorder_type, CASE WHEN validflag = '1' THEN region_name END AS production_line
     FROM batch_workorders
-    WHERE plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00' AND list_contains(['out_product', 'trial_product'], workorder_type)
+    WHERE plan_begin_date >= TIMESTAMP '${cutoff} 00:00:00' AND workorder_type IN ('out_product', 'trial_product')
 ), good_area AS (
     SELECT warehouse_id AS site, code AS area, inv_org_code AS area_owner, 1 AS good
     FROM storage_areas WHERE org_id = warehouse_id AND is_ng_sub_library = '0'
 )
-SELECT g.direction, g.exported, if(g.shard IS NULL, 'live', 'archive') AS tier, g.site AS company_id, material.id AS material_id,
+SELECT g.direction, g.line_id, g.document_id, g.place, g.exported, CASE WHEN g.shard IS NULL THEN 'live' ELSE 'archive' END AS tier, g.site AS company_id, material.id AS material_id,
        g.batch AS material_batch, planned.production_line, shift.id AS team_id, g.org_code,
        cost_class.class AS allow_val_range, process_class.class AS allow_val_range1,
        CAST(g.moved AS DECIMAL(18, 4)) AS quantity, CAST(g.moved * cost_class.rate AS DECIMAL(29, 8)) AS hourly_output,
-       CAST(if(good_area.good = 1, g.moved, 0) AS DECIMAL(18, 4)) AS c_lot_qty, planned.plan_begin_date, planned.workorder_type
+       CAST(CASE WHEN good_area.good = 1 THEN g.moved ELSE 0 END AS DECIMAL(18, 4)) AS c_lot_qty, planned.plan_begin_date, planned.workorder_type
 FROM {{_goods_moved}} g
-SEMI JOIN site_registry online ON online.enterprise_id = g.site
 JOIN planned USING (batch)
 JOIN material USING (site, item, item_owner, org_code)
 LEFT JOIN cost_class ON cost_class.id = material.id
 LEFT JOIN process_class ON process_class.id = material.id
 LEFT JOIN good_area USING (site, area, area_owner)
 LEFT JOIN shift_teams shift ON regexp_full_match(trim(g.shift_text), '-?[0-9]+') AND shift.id = TRY_CAST(trim(g.shift_text) AS BIGINT)
-WHERE coalesce(g.shard, g.site) = g.site
+WHERE g.site IN (SELECT enterprise_id FROM site_registry WHERE enterprise_id IS NOT NULL)
+  AND (g.shard IS NULL OR g.shard = g.site)

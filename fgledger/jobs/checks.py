@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fgledger.jobs.common import inputs_of, job_config
 from fgledger.plans import checks as C
+from fgledger.plans.trace import document_trace, overcount_by_batch
+from fgledger.schemas import SHIFT_EXPORTS_SCHEMA
 from fgledger.session import new_work_dir
 from fgledger.sinks.quarantine import split_quarantine
+from fgledger.sources.tables import scan_table
 
 
 def reconcile_dispatch_picks(spark: SparkSession, root: str) -> DataFrame:
@@ -122,3 +125,24 @@ def quarantine_raw_dispatch_lines(spark: SparkSession, root: str) -> DataFrame:
 def receipt_export_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per warehouse, receipts exported late and the longest export delay."""
     return C.export_lag(inputs_of(spark, root))
+
+
+def shift_team_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Shifts of team codes that stand for more than one team, now or in earlier exports."""
+    exports = scan_table(spark, f"{root}/shift_team_exports.parquet", SHIFT_EXPORTS_SCHEMA)
+    return C.team_code_changes(inputs_of(spark, root).shift_teams, exports)
+
+
+def planned_batches_not_received(spark: SparkSession, root: str) -> DataFrame:
+    """Work orders planned since the cutoff whose batch has brought in no goods."""
+    return C.unreceived_orders(inputs_of(spark, root), job_config())
+
+
+def ledger_document_trace(spark: SparkSession, root: str) -> DataFrame:
+    """What each receipt and pick adds to each ledger row."""
+    return document_trace(inputs_of(spark, root), job_config())
+
+
+def ledger_overcount_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Batches that the ledger misstates because a document counts more than once."""
+    return overcount_by_batch(inputs_of(spark, root), job_config())

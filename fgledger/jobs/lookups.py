@@ -162,4 +162,4 @@ def counted_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
 def read_archive_shards(spark: SparkSession, root: str, table: str = "asn_lines", on_missing: str = "fail") -> DataFrame:
     """Archive rows of a document table of online warehouses, each from its own shard."""
     i = inputs_of(spark, root)
-    return archive_of_all_sites(i.table(table), i.site_registry, on_missing).select("archive_shard", "warehouse_id")
+    return archive_of_all_sites(i.table(table), i.site_registry, on_missing)

@@ -1 +1 @@
-SELECT * EXCLUDE (direction, exported) FROM {{_goods_valued}} WHERE direction = 'receipt'
+SELECT * EXCLUDE (direction, exported, line_id, document_id, place) FROM {{_goods_valued}} WHERE direction = 'receipt'

@@ -51,16 +51,19 @@ def expand_receipts(lines: DataFrame, receipts: DataFrame, how: str = "inner") -
     return lines.join(r, cond, how)
 
 
-def expand_picks(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def expand_picks(lines: DataFrame, keep: list[str] | None = None, place: bool = False) -> DataFrame:
     """One row per pick of each dispatch line; lines with no picks give none.
 
     ``keep`` are line columns carried onto each pick; the pick's fields become
-    ``pick_id``, ``lot_code``, ``pick_qty`` and ``pick_time``.
+    ``pick_id``, ``lot_code``, ``pick_qty`` and ``pick_time``. ``place`` adds
+    ``pick_place``, where the pick stands in its line, from 0.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != "picks"]
-    exploded = lines.select(*keep, F.explode("picks").alias("_pick"))
+    exploded = (lines.select(*keep, F.posexplode("picks").alias("pick_place", "_pick")) if place
+                else lines.select(*keep, F.explode("picks").alias("_pick")))
     return exploded.select(
         *keep,
+        *(["pick_place"] if place else []),
         F.col("_pick.pick_id").alias("pick_id"),
         F.col("_pick.lot_code").alias("lot_code"),
         F.col("_pick.qty").alias("pick_qty"),
@@ -177,17 +180,20 @@ def lookup_area(df: DataFrame, areas: DataFrame, warehouse_col: str, area_col: s
     return df.join(a, cond, "left").drop("_a_org", "_a_wh", "_a_code", "_a_owner")
 
 
-def join_header_lines(header: DataFrame, lines: DataFrame, keys: list[tuple[str, str]], where=None) -> DataFrame:
+def join_header_lines(header: DataFrame, lines: DataFrame, keys: list[tuple[str, str]], where=None,
+                      null_safe: tuple[str, ...] = ("archive_shard",)) -> DataFrame:
     """Attach document header columns to its lines, keeping headers that pass ``where``.
 
     For exports that ship headers apart from lines: ``keys`` pairs a line
     column with a header column (for example ``("asn_id", "id")`` and
-    ``("warehouse_id", "warehouse_id")``). Header columns are prefixed ``h_``.
+    ``("warehouse_id", "warehouse_id")``). Line columns in ``null_safe`` match
+    NULL with NULL, as live rows do. Header columns are prefixed ``h_``.
     """
     h = header.where(where) if where is not None else header
     h = h.select(*[F.col(c).alias(f"h_{c}") for c in h.columns])
     cond = None
     for line_col, head_col in keys:
-        c = lines[line_col] == h[f"h_{head_col}"]
+        own, other = lines[line_col], h[f"h_{head_col}"]
+        c = own.eqNullSafe(other) if line_col in null_safe else own == other
         cond = c if cond is None else cond & c
     return lines.join(h, cond, "inner")

@@ -363,3 +363,26 @@ def export_lag(inputs: LedgerInputs, late_after_days: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("receipts"),
         F.count(F.when(late, 1)).alias("late_receipts"),
         (F.max(lag_us).cast("double") / F.lit(86400e6)).alias("max_lag_days"))
+
+
+def team_code_changes(shifts: DataFrame, exports: DataFrame) -> DataFrame:
+    """Shifts of team codes that stand for more than one team, with the number of teams of the code.
+
+    Codes are compared as exact text, so a padded or lower-case code is one of its own.
+    """
+    named = (shifts.select("team_code", F.col("id").alias("shift_id"), "team_id")
+             .union(exports.select("team_code", "shift_id", "team_id")).where("team_code is not null").distinct())
+    split = named.groupBy("team_code").agg(F.countDistinct("team_id").alias("teams")).where("teams > 1")
+    return named.join(split, "team_code").select("team_code", "shift_id", "team_id", "teams")
+
+
+def unreceived_orders(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+    """Counted work orders planned since the cutoff whose batch has brought in no goods, at any site and in either tier."""
+    orders = qualifying_batches(inputs.batch_workorders, cfg.cutoff, cfg.workorder_types)
+    lines = counted_receipt_lines(inputs.asn_lines, cfg.receipt_types)
+    # Only lines of these orders' batches can matter, so the others stay out of the join with all receipts.
+    lines = lines.join(orders.select(F.col("material_batch").alias("_b")), F.col("incoming_batch") == F.col("_b"), "left_semi")
+    received = _line_key_join(inputs.asn_receipts.where("receive_qty > 0"), _lines_keyed(lines, F.col("incoming_batch").alias("_l_batch")), "inner")
+    return (orders.join(received.select("_l_batch"), orders["material_batch"] == F.col("_l_batch"), "left_anti")
+            .select("source_code", "material_batch", "workorder_type", "plan_begin_date",
+                    F.when(F.col("validflag") == cfg.valid_flag, F.col("region_name")).alias("production_line")))

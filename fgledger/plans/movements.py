@@ -15,8 +15,9 @@ rows before the optional lookups add columns.
 A leg (one direction before enrichment) has: direction, tier, company_id,
 material_batch, plan_begin_date, workorder_type, production_line,
 item_code, item_owner, org_code, area_code, area_owner, shift_text,
-quantity, exported_at (export time of the source row) and line_area (the
-area typed on the document).
+quantity, exported_at (export time of the source row), line_area (the
+area typed on the document), and the document it comes from: line_id,
+document_id (the receipt's or pick's id) and place (of a pick in its line).
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
                      F.col("cargo_owner_code").alias("line_owner")),
         batches, "incoming_batch", cfg.valid_flag)
     r = semi_join_registry(own_shard(receipts), inputs.site_registry, sites=sites).select(
-        "asn_detail_id", "warehouse_id", "archive_shard", "item_code", "cargo_owner_code",
+        F.col("id").alias("receipt_id"), "asn_detail_id", "warehouse_id", "archive_shard", "item_code", "cargo_owner_code",
         "receive_qty", "lot_att02", "lot_att23", "update_time")
     cond = ((r["asn_detail_id"] == lines["line_id"]) & (r["warehouse_id"] == lines["line_wh"])
             & r["archive_shard"].eqNullSafe(lines["line_shard"]))
@@ -97,6 +98,9 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
         "quantity": signed_quantity("receive_qty", outbound=False),
         "exported_at": "update_time",
         "line_area": "lot_att02",
+        "line_id": "line_id",
+        "document_id": "receipt_id",
+        "place": F.lit(0),
     })
 
 
@@ -113,10 +117,10 @@ def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFra
     lines = semi_join_registry(
         own_shard(filter_codes(dispatch_lines, {"receipt_large_category_code": cfg.return_categories})),
         inputs.site_registry, sites=sites,
-    ).select("warehouse_id", "archive_shard", "erp_lot", "item_code", "cargo_owner_code",
+    ).select("id", "warehouse_id", "archive_shard", "erp_lot", "item_code", "cargo_owner_code",
              "res_emp_code", "picks", "create_time", "lot_att02")
     lines = join_batch_orders(lines, batches, "erp_lot", cfg.valid_flag)
-    picks = expand_picks(lines, [c for c in lines.columns if c != "picks"])
+    picks = expand_picks(lines, [c for c in lines.columns if c != "picks"], place=True)
     lots = semi_join_registry(own_shard(inputs.stock_lots), inputs.site_registry, sites=sites)
     picked = join_lot_attributes(picks, lots, "inner")
     return project_movement(picked, {
@@ -136,6 +140,9 @@ def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFra
         "quantity": signed_quantity("pick_qty", outbound=True),
         "exported_at": "create_time",
         "line_area": "lot_att02",
+        "line_id": "id",
+        "document_id": "pick_id",
+        "place": "pick_place",
     })
 
 

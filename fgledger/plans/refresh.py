@@ -25,7 +25,7 @@ from fgledger.sinks.ledger_table import (
     PARTITION, finish_interrupted_publish, read_stored, replace_range, rewrite_months,
 )
 from fgledger.sinks.run_log import run_log
-from fgledger.sources.shards import online_ids, scan_live, scan_shards
+from fgledger.sources.shards import online_ids, scan_archive_tables, scan_live, scan_shards
 from fgledger.sources.tables import LedgerInputs, scan_table
 
 Inputs = LedgerInputs | Callable[[], LedgerInputs]
@@ -48,6 +48,21 @@ def load_partitioned_inputs(spark: SparkSession, root: str, on_missing: str = "f
     return LedgerInputs(**dims, **docs)
 
 
+def load_yearly_inputs(spark: SparkSession, root: str, year: int = 2025, on_missing: str = "fail") -> LedgerInputs:
+    """Read live tables ``<root>/<table>`` and the archives of a year, each a table ``<root>/<table><year>_<warehouse>``.
+
+    This is the layout that closing a year leaves (:mod:`fgledger.plans.archiving`).
+    Missing archives are treated as by :func:`load_partitioned_inputs`.
+    """
+    base = root.rstrip("/")
+    dims = {n: scan_table(spark, f"{base}/{n}", INPUT_SCHEMAS[n])
+            for n in LedgerInputs.names() if n not in SHARDED_TABLES}
+    ids = online_ids(dims["site_registry"])
+    docs = {n: scan_table(spark, f"{base}/{n}", INPUT_SCHEMAS[n]).unionByName(scan_archive_tables(spark, base, n, ids, year, on_missing))
+            for n in SHARDED_TABLES}
+    return LedgerInputs(**dims, **docs)
+
+
 def _resolve(inputs: Inputs) -> LedgerInputs:
     return inputs() if callable(inputs) else inputs
 

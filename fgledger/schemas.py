@@ -64,6 +64,11 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Earlier exports of the shift schedule, which only some reports read.
+SHIFT_EXPORTS_SCHEMA = _schema(
+    ("shift_id", L), ("team_id", L), ("team_code", S), ("team_name", S), ("export_date", T.DateType()),
+)
+
 # Document tables that exist once live and once per warehouse archive.
 SHARDED_TABLES = ("asn_lines", "asn_receipts", "dispatch_lines", "stock_lots")
 

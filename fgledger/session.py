@@ -18,6 +18,8 @@ LEDGER_SPARK_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.ansi.enabled": "true",
+    # Tables stored by receipt line are joined as they lie, though the join has more keys.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

@@ -56,3 +56,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder or file this process created earlier in the same run (staging only)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another place, in one step where the store can; a folder that is already there stays as it is."""
+    fs, s = _fs(spark, source)
+    _, t = _fs(spark, target)
+    if fs.exists(s) and not fs.exists(t):
+        fs.mkdirs(t.getParent())
+        if not fs.rename(s, t):
+            raise OSError(f"could not move {source} to {target}")

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fgledger.sources.tables import LedgerInputs
+
 CLUSTER_KEYS = {
     "dispatch_lines": ("warehouse_id", "dispatch_order_id"),
     "item_props": ("item_id", "ext_prop_name"),
@@ -21,6 +23,27 @@ CLUSTER_KEYS = {
 }
 
 
+#: What receipt lines and receipts are stored by, so that a ledger build joins them as they lie.
+LINE_KEYS = {"asn_lines": ("id",), "asn_receipts": ("asn_detail_id",)}
+
+
+def add_by_line(spark: SparkSession, inputs: LedgerInputs, names: dict[str, str], path: str, buckets: int = 64) -> LedgerInputs:
+    """Add receipt lines and receipts to tables stored by receipt line; return ``inputs`` with these tables.
+
+    ``names`` gives the catalog names of both tables; they are created under
+    ``path`` at first. Later rows are added without reading earlier ones, and
+    lie in the same buckets as the line they belong to, whichever came first.
+    The join of the stored tables needs no exchange in a session with
+    ``spark.sql.requireAllClusterKeysForCoPartition`` off, as lines are also
+    matched by warehouse and archive.
+    """
+    for table, keys in LINE_KEYS.items():
+        rows = inputs.table(table).repartition(buckets, *keys)
+        writer = rows.write.mode("append").format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+        writer.option("path", f"{path.rstrip('/')}/{table}").saveAsTable(names[table])
+    return inputs.with_tables(**{table: spark.table(names[table]) for table in LINE_KEYS})
+
+
 def write_clustered(spark: SparkSession, df: DataFrame, path: str, keys, buckets: int,
                     table: str | None = None) -> DataFrame:
     """Write ``df`` at ``path`` bucketed and sorted by ``keys``; return the table read back.

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from fgledger.schemas import INPUT_SCHEMAS
 from fgledger.sinks import files
+from fgledger.sources.tables import check_columns
 
 # Warehouse ids become folder names; only plain codes are accepted.
 _WAREHOUSE_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{0,63}")
@@ -131,11 +132,16 @@ def scan_shards(spark: SparkSession, root: str, table: str, ids,
     if not found:
         return spark.createDataFrame([], schema)
     df = (spark.read.schema(schema).option("basePath", table_root)
-          .parquet(*[f"{table_root}/archive_shard={i}" for i in found])
-          .select(*[F.col(f.name) for f in schema.fields]))
+          .parquet(*[f"{table_root}/archive_shard={i}" for i in found]))
+    df = check_columns(spark, df, _stored(schema)).select(*schema.names)
     return df.where(F.col("archive_shard") == F.col("warehouse_id"))
 
 
+def _stored(schema: StructType) -> StructType:
+    """The columns that the files of an archive hold; which archive it is follows from their folder."""
+    return StructType([f for f in schema.fields if f.name != "archive_shard"])
+
+
 def _archives_found(table: str, ids, present: set[str], on_missing: str) -> list[str]:
     """Those of the warehouses ``ids`` that have an archive; one without any is an error unless skipped."""
     if on_missing not in ("fail", "skip"):
@@ -161,9 +167,11 @@ def scan_archive_tables(spark: SparkSession, root: str, table: str, ids, year: i
     schema = INPUT_SCHEMAS[table]
     if not found:
         return spark.createDataFrame([], schema)
-    stored = StructType([f for f in schema.fields if f.name != "archive_shard"])
-    df = spark.read.schema(stored).parquet(*[f"{root.rstrip('/')}/{prefix}{i}" for i in found])
-    df = df.withColumn("archive_shard", F.regexp_extract("_metadata.file_path", f"/{prefix}([^/]+)/[^/]+$", 1))
+    # An archive may hold folders, one for each time that documents were archived.
+    df = (spark.read.schema(_stored(schema)).option("recursiveFileLookup", "true")
+          .parquet(*[f"{root.rstrip('/')}/{prefix}{i}" for i in found]))
+    df = check_columns(spark, df, _stored(schema))
+    df = df.withColumn("archive_shard", F.regexp_extract("_metadata.file_path", f"/{prefix}([^/]+)/", 1))
     return df.where(F.col("archive_shard") == F.col("warehouse_id")).select(*schema.names)
 
 
@@ -171,9 +179,8 @@ def scan_live(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read the live rows of a partitioned export (``archive_shard`` NULL)."""
     schema = INPUT_SCHEMAS[table]
     table_root = f"{root.rstrip('/')}/{table}"
-    return (spark.read.schema(schema).option("basePath", table_root)
-            .parquet(f"{table_root}/archive_shard={LIVE_PARTITION}")
-            .select(*[F.col(f.name) for f in schema.fields]))
+    df = spark.read.schema(schema).option("basePath", table_root).parquet(f"{table_root}/archive_shard={LIVE_PARTITION}")
+    return check_columns(spark, df, _stored(schema)).select(*schema.names)
 
 
 def export_by_shard(df: DataFrame, root: str, table: str, shards=()) -> None:

@@ -15,7 +15,7 @@ import pytest
 TABLES = (
     "asn_lines", "asn_receipts", "dispatch_lines", "stock_lots", "batch_workorders",
     "site_registry", "inventory_orgs", "item_master", "item_props", "cost_coefficients",
-    "shift_teams", "storage_areas",
+    "shift_teams", "shift_team_exports", "storage_areas",
 )
 
 
