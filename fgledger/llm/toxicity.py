@@ -1,16 +1,18 @@
 """Tell toxic text by how well two zstandard dictionaries compress it.
 
-One dictionary holds ordinary text. The other holds the same and, before it,
-the words that make toxic text differ, so both treat ordinary passages alike
-and only toxic ones come out shorter with the second. The texts are cut into
-overlapping windows, and the bytes saved in the best windows and on average
-give the score, calibrated on labelled documents by logistic regression.
+One dictionary is trained on ordinary text, the other on toxic text. Most words
+of toxic text are ordinary ones, which would fill its dictionary, so it is
+trained on the others: each place of a word with byte sequences that are much
+more frequent in toxic text. Sequences are counted once for each different
+passage before them, so copies of a document count once.
 
-Words that make toxic text differ are those with byte sequences that are much
-more frequent there. Sequences are counted once for each different passage
-before them, so copies of a document count once.
+The texts are cut into overlapping windows. Each is compressed with the ordinary
+dictionary, and with the toxic one before it, so that both treat ordinary
+passages alike. The bytes saved in the best windows and on average give the
+score, calibrated on labelled documents by logistic regression.
 
 Documents without text save nothing, and get the score that goes with that.
+A class with too little text to train on has no dictionary.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from fgledger.llm.flat_text import LOWER, NOT_SPACE, by_slices, mix, slices, utf
 #: Bytes of labelled text of each class to learn from, at most (about; drawn by the hash of the document id).
 SAMPLE_BYTES = 10 << 20
 WINDOW, STEP = 64, 48
-DICTIONARY_BYTES = 30_000
+#: Sizes of the ordinary and the toxic dictionary, at most.
+DICTIONARY_BYTES, TOXIC_BYTES = 30_000, 8192
 LEVEL = 9
 #: Length of the sequences that are counted, and of the passages before them.
 SEQUENCE, BEFORE = 6, 16
@@ -65,8 +68,8 @@ def _sequences(data: np.ndarray, step: int = 1 << 20) -> tuple[np.ndarray, np.nd
     return pairs[begin], np.diff(np.append(begin, len(pairs)))
 
 
-def characteristic_words(toxic: pa.Array, ordinary: pa.Array) -> list[bytes]:
-    """Words of the toxic texts with sequences that are rare in ordinary ones, frequent words last."""
+def telling_words(toxic: pa.Array, ordinary: pa.Array) -> list[bytes]:
+    """All places of words in the toxic texts with sequences that are rare in ordinary ones, in order, each with a blank."""
     texts, others = LOWER[utf8(toxic)[0]], LOWER[utf8(ordinary)[0]]
     own, seen = _sequences(texts)
     other, times = _sequences(others)
@@ -74,7 +77,7 @@ def characteristic_words(toxic: pa.Array, ordinary: pa.Array) -> list[bytes]:
     elsewhere = np.where(other[at] == own, times[at], 0) if len(other) else np.zeros(len(own), int)
     least = max(LEAST_SEEN, LEAST_IN_MB * len(texts) / 1e6)
     high = own[(seen >= least) & (seen * max(1, len(others)) >= TIMES * (elsewhere + 1) * len(texts))]
-    count: Counter = Counter()
+    found_words: list[bytes] = []
     for part in slices(pa.RecordBatch.from_arrays([toxic], ["text"])):
         data = LOWER[utf8(part["text"])[0]]
         places = np.flatnonzero(np.isin(_rolling(data, SEQUENCE) >> np.uint64(24), high))
@@ -82,8 +85,19 @@ def characteristic_words(toxic: pa.Array, ordinary: pa.Array) -> list[bytes]:
         # A sequence may hold the blank before or after its word, but nothing of its neighbours.
         which = np.minimum(np.searchsorted(found.end, places + 1, side="right"), max(0, len(found.end) - 1))
         which = np.unique(which[(found.start[which] <= places + 1) & (places + SEQUENCE <= found.end[which] + 1)])
-        count.update(data[a:b].tobytes() for a, b in zip(found.start[which], found.end[which]))
-    return sorted((w for w, n in count.items() if n >= LEAST_SEEN), key=lambda w: (count[w], w))
+        found_words += [data[a:b].tobytes() for a, b in zip(found.start[which], found.end[which])]
+    count = Counter(found_words)
+    return [w + b" " for w in found_words if count[w] >= LEAST_SEEN]
+
+
+def trained(samples: list[bytes], size: int, segment: int) -> bytes:
+    """A dictionary of a tenth of the samples' size, ``size`` at most; empty if there are too few to train on."""
+    try:
+        return zstandard.train_dictionary(min(size, max(256, sum(map(len, samples)) // 10)), samples, k=segment, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
 
 
 @dataclass
@@ -151,10 +165,7 @@ def learn(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel:
     """A model from toxic and ordinary texts."""
     data = LOWER[utf8(ordinary)[0]].tobytes()
     windows = [data[k:k + WINDOW] for k in range(0, len(data), STEP)]
-    # The trainer needs some text to choose from; a small sample is its own dictionary.
-    common = (zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=32, d=8).as_bytes()
-              if len(data) > 20 * DICTIONARY_BYTES else data[:DICTIONARY_BYTES])
-    model = ToxicityModel(common or b" ", b" ".join([*characteristic_words(toxic, ordinary), b""]))
+    model = ToxicityModel(trained(windows, DICTIONARY_BYTES, 32) or b" ", trained(telling_words(toxic, ordinary), TOXIC_BYTES, 96))
     x = np.concatenate([np.zeros((0, 4)), *(model.features(part["text"]) for own in (toxic, ordinary)
                                             for part in slices(pa.RecordBatch.from_arrays([own], ["text"])))])
     model.weights = _calibrated(x, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)]))
