@@ -126,9 +126,14 @@ def streamed_movements(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, [f"{path}/batch_id={n}" for n in _numbers(spark, path, "batch_id")], MOVEMENT_SCHEMA)
 
 
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of complete snapshots; one that stopped while writing has no ``_SUCCESS`` file."""
+    return [n for n in _numbers(spark, path, "upto") if files.exists(spark, f"{path}/upto={n}/_SUCCESS")]
+
+
 def _sums(spark: SparkSession, path: str, snapshots: str | None, last: int | None = None) -> list[str]:
     """The newest snapshot of one direction and the micro-batches after it, up to ``last``."""
-    upto = _numbers(spark, snapshots, "upto")[-1:] if snapshots else []
+    upto = _snapshots(spark, snapshots)[-1:] if snapshots else []
     return [f"{snapshots}/upto={n}" for n in upto] + [
         f"{path}/batch_id={n}" for n in _numbers(spark, path, "batch_id")
         if n > max(upto, default=-1) and (last is None or n <= last)]
@@ -161,7 +166,8 @@ def snapshot_totals(spark: SparkSession, path: str, snapshots: str) -> dict[str,
         if not complete:
             continue
         done[d] = complete[-1]
-        if done[d] not in _numbers(spark, f"{snapshots}/{d}", "upto"):
-            _added_up(spark, _sums(spark, f"{path}/{d}", f"{snapshots}/{d}", done[d])).write.parquet(
+        if done[d] not in _snapshots(spark, f"{snapshots}/{d}"):
+            # What a stopped snapshot left is written over.
+            _added_up(spark, _sums(spark, f"{path}/{d}", f"{snapshots}/{d}", done[d])).write.mode("overwrite").parquet(
                 f"{snapshots}/{d}/upto={done[d]}")
     return done
