@@ -5,7 +5,8 @@ that is ways to fill one bin. It has too many to list, so multiplicative
 weights solve it: every length has a price, which falls while the length is
 covered beyond its share and rises while it lags; a knapsack over the prices
 gives the best configuration around each length. The shares of configurations
-are then rounded, and what is left goes where it fits best.
+are then rounded, and what is left goes where it fits best. The more items of
+each length there are, the less is left.
 
 The work depends on the capacity and the number of rounds, never on the number of items.
 """
@@ -16,6 +17,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+#: Share of the bins that best fit alone has to save to be taken instead of the rounded program.
+WORTHWHILE = 0.001
+
 #: A way to fill a bin, as (length, count) pairs in ascending order.
 Configuration = tuple[tuple[int, int], ...]
 
@@ -102,7 +106,8 @@ def fill_bins(histogram: dict[int, int], capacity: int, rounds: int = 48, rate:
             groups.append((Counter(dict(config)), n))
             for k, v in config:
                 left[k] -= n * v
-    # Best fit alone can win where few items of each length are there to share out.
     rounded, plain = _fit(left, groups, capacity), _fit(counts, [], capacity)
-    best = min(rounded, plain, key=lambda x: sum(n for _, n in x))
+    # With few items of each length, much is left after rounding, and best fit alone can save bins.
+    size = [sum(n for _, n in x) for x in (rounded, plain)]
+    best = plain if size[1] * (1 + WORTHWHILE) < size[0] else rounded
     return [(tuple(sorted(held.items())), n) for held, n in best]

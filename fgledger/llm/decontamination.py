@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fgledger.llm.columns import unused
 from fgledger.llm.flat_text import ALPHANUMERIC, LOWER, by_slices, mix, sequences, utf8, words
 from fgledger.session import new_work_dir
 
@@ -111,11 +112,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, b
             continue
         # Another block: keep what was found so far in a table, then scan again.
         path = new_work_dir(spark, "benchmark-hits")
-        found.withColumnsRenamed({"hits": "hits_before", "items": "items_before"}).drop("n_words").write.parquet(path)
+        hits_before, items_before = unused(base, "hits_before", "items_before")
+        found.withColumnsRenamed({"hits": hits_before, "items": items_before}).drop("n_words").write.parquet(path)
         before = spark.read.parquet(path)
         again = before.mapInArrow(by_slices(scan), ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in before.schema) + ", " + HITS)
-        found = (again.withColumn("hits", _merged(F.concat("hits_before", "hits")))
-                 .withColumn("items", F.array_union("items_before", "items")).select(*base.columns, "n_words", "hits", "items"))
+        found = (again.withColumn("hits", _merged(F.concat(hits_before, "hits")))
+                 .withColumn("items", F.array_union(items_before, "items")).select(*base.columns, "n_words", "hits", "items"))
     return found
 
 

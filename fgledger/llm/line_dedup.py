@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fgledger.llm.columns import unused
+
 SHORTEST, LONGEST = 40, 50
 KEY = ("doc_id", "version")
 
@@ -86,11 +88,12 @@ def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST, longest: in
 
     A document of which nothing else is left has an empty text.
     """
-    found = repeated_lines(docs.select("doc_id", "text"), shortest, longest).withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
-    joined = docs.drop("repeated").join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
+    doc, version = unused(docs, "of_doc", "of_version")
+    found = repeated_lines(docs.select("doc_id", "text"), shortest, longest).withColumnsRenamed({"doc_id": doc, "version": version})
+    joined = docs.drop("repeated").join(found, F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(version)), "left")
     rest = F.filter(F.split("text", "\n", -1), lambda x, k: ~F.array_contains("repeated", k))
     left = F.when(F.exists(rest, lambda x: x.rlike(r"[^\t\r\x0B\f ]")), F.array_join(rest, "\n")).otherwise("")
-    return joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(left)).drop("_doc", "_version")
+    return joined.withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(left)).drop(doc, version)
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

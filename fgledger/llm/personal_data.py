@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fgledger.llm.columns import unused
 from fgledger.llm.flat_text import ALPHANUMERIC, by_slices, mix, utf8, words
 from fgledger.session import new_work_dir
 
@@ -202,16 +203,17 @@ def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED, least: int
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with each value replaced by its kind in brackets, and each disclosing word by ``[term]``."""
     kinds = F.array(*map(F.lit, KINDS))
-    spans = found.select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.array_sort(F.concat("base", "added")).alias("_spans")).distinct()
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
+    doc, version, own = unused(docs, "of_doc", "of_version", "spans")
+    spans = found.select(F.col("doc_id").alias(doc), F.col("version").alias(version), F.array_sort(F.concat("base", "added")).alias(own)).distinct()
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(version)), "left")
     # Where spans overlap, only what stands outside all of them is copied.
     step = lambda done, x: F.struct(
         F.concat(done["text"], F.when(x["start"] >= done["at"], F.concat(F.substring("text", (done["at"] + 1).cast("int"), (x["start"] - done["at"]).cast("int")),
                                                                          F.lit("["), F.element_at(kinds, x["kind"] + 1), F.lit("]"))).otherwise("")).alias("text"),
         F.greatest(done["at"], x["end"]).alias("at"))
-    clean = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), step,
+    clean = F.aggregate(own, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), step,
                         lambda done: F.concat(done["text"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
-    return joined.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    return joined.withColumn("text", F.when(F.size(own) > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def documents_personal_data(spark: SparkSession, root: str) -> DataFrame:
