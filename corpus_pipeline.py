@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and returns them with
-the same columns, but for the last, which returns where each piece of them goes.
+the same columns, but for the last, which returns their tokens and where each piece goes.
 Results are kept as tables between stages, so a failed stage starts again from
 its own input.
 
@@ -42,8 +42,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies. Others with the id of a copy, but another text, stay."""
-    copies = near_copies(docs, size=5, percent=80).where("component_id != doc_id").selectExpr("doc_id _doc", "version _version").distinct()
-    return docs.join(copies, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    copies = near_copies(docs, size=5, percent=80).where("component_id != doc_id").select("doc_id", "version").distinct()
+    # By qualified names, as the documents may have columns of any name.
+    same = (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["version"])
+    return docs.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of the documents goes in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    """The tokens of each piece of the documents, and where it goes in training sequences."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, keep_tokens=True)
 
 
 STAGES = [
