@@ -30,6 +30,10 @@ from fgledger.llm.token_files import with_end
 from fgledger.session import new_work_dir
 
 
+#: Numbers of pieces by length and task that are sent to all tasks, at most (about 30 MB); more of them are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
 def cut(total: int, capacity: int) -> np.ndarray:
     """Where the pieces of a document of ``total`` tokens begin, and its end."""
     first = total % capacity or capacity
@@ -117,7 +121,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
     kept = [c for c in pieces.columns if c not in ("task", "number")]
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    placed = (pieces.join(counts.select("length", "task", before.alias("before")), ["length", "task"])
+    numbers = counts.select("length", "task", before.alias("before"))
+    if counts.count() <= BROADCAST_ROWS:
+        numbers = F.broadcast(numbers)  # so that the pieces, with their tokens, stay where they are
+    placed = (pieces.join(numbers, ["length", "task"])
               .select(*kept, (F.col("number") + F.col("before")).alias("all_number")))
     schema = ", ".join(f"{n} {t}" for n, t in pieces.select(*kept).dtypes) + ", sequence_id long, offset long"
     return placed.mapInArrow(place, schema)
