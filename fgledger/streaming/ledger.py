@@ -16,7 +16,6 @@ restart replaces its own result, so no row is lost or repeated.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +70,14 @@ def named_rows(table: DataFrame, key: str, wanted: DataFrame, max_bytes: int) ->
 def movements_of_receipts(receipts: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     """Movements of a micro-batch of receipts."""
     lines = named_rows(inputs.asn_lines, "id", receipts.select("asn_detail_id"), cfg.broadcast_max_bytes)
-    return receipt_movements(replace(inputs, asn_lines=lines), cfg, receipts)
+    return receipt_movements(inputs.with_tables(asn_lines=lines), cfg, receipts)
 
 
 def movements_of_returns(dispatch_lines: DataFrame, inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
     """Movements of a micro-batch of return lines."""
     picked = dispatch_lines.select(F.explode("picks.lot_code"))
     lots = named_rows(inputs.stock_lots, "lot_code", picked, cfg.broadcast_max_bytes)
-    return return_movements(replace(inputs, stock_lots=lots), cfg, dispatch_lines)
+    return return_movements(inputs.with_tables(stock_lots=lots), cfg, dispatch_lines)
 
 
 def _start(stream: DataFrame, result: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -76,7 +77,10 @@ def test_ledger_totals_stream_with_restart(spark, work_dir):
     expected = rows_of(ledger_grain_sums(inputs, CFG))
     assert rows_of(S.current_totals(spark, out)) == expected
     assert rows_of(S.current_totals(spark, out, snaps)) == expected
+    Path(f"{snaps}/receipts/upto=2").mkdir()  # as a snapshot leaves that stopped while writing
+    assert rows_of(S.current_totals(spark, out, snaps)) == expected
     assert S.snapshot_totals(spark, out, snaps) == {"receipts": 2, "returns": 1}
+    assert (Path(snaps) / "receipts/upto=2/_SUCCESS").exists()
     assert rows_of(S.current_totals(spark, out, snaps)) == expected
 
 
