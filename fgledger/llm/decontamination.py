@@ -12,7 +12,6 @@ Documents without text or words have no hits. Items without words match nothing.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,34 +20,61 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fgledger.llm.columns import unused
-from fgledger.llm.flat_text import ALPHANUMERIC, LOWER, by_slices, mix, sequences, utf8, words
+from fgledger.llm.flat_text import ALPHANUMERIC, LOWER, Words, by_slices, sequences, utf8, words
 from fgledger.session import new_work_dir
 
 #: Text of the items whose word sequences are sent to all tasks at once.
 BLOCK_BYTES = 16 << 20
+#: First bits of a hash by which most sequences that no item has are ruled out.
+MAYBE_BITS = 24
 HITS = "n_words long, hits array<struct<first:long, last:long, start:long, end:long>>, items array<string>"
 
 
+def _spaced(data: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words in small letters with one space behind each, and the places of these spaces after a -1."""
+    space = np.cumsum(found.end - found.start + 1) - 1
+    out = np.full(int(space[-1]) + 1 if len(space) else 0, 32, np.uint8)
+    letter = np.ones(len(out), bool)
+    letter[space] = False
+    data = LOWER[data]
+    out[letter] = data[ALPHANUMERIC[data]]
+    return out, np.append(-1, space)
+
+
 class ItemIndex:
-    """Word sequences of benchmark items, to look up in documents."""
+    """Word sequences of benchmark items, to look up in documents.
+
+    Sorted hashes lead to the places of the sequences in the items' text. It is
+    all held in a few arrays, about five times the size of the text.
+    """
 
     def __init__(self, items: list[tuple[str, str]], size: int):
-        self.owners: dict[bytes, list[str]] = defaultdict(list)
-        hashes: dict[int, list[np.ndarray]] = defaultdict(list)
         texts = pa.array([text for _, text in items], pa.string())
-        found, data = words(texts, ALPHANUMERIC, lower=True), LOWER[utf8(texts)[0]]
-        for k, (item, _) in enumerate(items):
-            a, b = found.first[k:k + 2]
-            n = min(size, b - a)
-            if n:
-                hashes[int(n)].append(sequences(found.hash[a:b], n))
-                each = [data[i:j].tobytes() for i, j in zip(found.start[a:b], found.end[a:b])]
-                for at in range(len(each) - n + 1):
-                    self.owners[b" ".join(each[at:at + n])].append(item)
-        self.hashes = {n: np.unique(np.concatenate(h)) for n, h in hashes.items()}
-        self.maybe = {n: np.zeros(1 << 20, bool) for n in self.hashes}
-        for n, h in self.hashes.items():
-            self.maybe[n][h >> np.uint64(44)] = True
+        self.ids = pa.array([item for item, _ in items], pa.string())
+        found = words(texts, ALPHANUMERIC, lower=True)
+        self.data, space = _spaced(utf8(texts)[0], found)
+        self.space, self.first = space.astype(np.int32), found.first
+        held = np.minimum(np.diff(found.first), size)
+        self.sequences: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for n in np.unique(held[held > 0]).tolist():
+            seq = sequences(found.hash, n)
+            at = np.flatnonzero((found.text[:len(seq)] == found.text[n - 1:]) & (held[found.text[:len(seq)]] == n))
+            at = at[np.argsort(seq[at])]
+            maybe = np.zeros(1 << MAYBE_BITS, bool)
+            maybe[seq[at] >> np.uint64(64 - MAYBE_BITS)] = True
+            self.sequences[n] = seq[at], at.astype(np.int32), np.packbits(maybe)
+
+    def _owners(self, places: np.ndarray, n: int, text: bytes) -> set[str]:
+        """Items that hold exactly these words at one of the places."""
+        begin = self.space[places] + 1
+        same = self.space[places + n] - begin == len(text)
+        places, begin, own = places[same], begin[same], np.frombuffer(text, np.uint8)
+        step = max(1, (1 << 22) // len(text))
+        equal = [(self.data[begin[k:k + step, None] + np.arange(len(text))] == own).all(axis=1) for k in range(0, len(begin), step)]
+        if not equal:
+            return set()
+        items = np.unique(np.searchsorted(self.first, places[np.concatenate(equal)], side="right") - 1)
+        return set(self.ids.take(pa.array(items)).to_pylist())
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]], list[list[str]]]:
         """For each text its number of words, stretches of hit words and items hit."""
@@ -57,17 +83,23 @@ class ItemIndex:
         items: list[set[str]] = [set() for _ in range(len(texts))]
         change = np.zeros(len(found.hash) + 1, np.int64)
         raw, offsets = utf8(texts)
-        data = None
-        for n, own in self.hashes.items():
+        data = space = None
+        known: dict[bytes, set[str]] = {}
+        for n, (own, places, maybe) in self.sequences.items():
             seq = sequences(found.hash, n)
-            at = np.flatnonzero(self.maybe[n][seq >> np.uint64(44)])
-            at = at[np.isin(seq[at], own) & (found.text[at] == found.text[at + n - 1])]
-            if data is None and len(at):
-                data = LOWER[raw]
-            for i in at:
-                key = b" ".join(data[a:b].tobytes() for a, b in zip(found.start[i:i + n], found.end[i:i + n]))
-                if key in self.owners:
-                    items[found.text[i]].update(self.owners[key])
+            slot = seq >> np.uint64(64 - MAYBE_BITS)
+            at = np.flatnonzero(maybe[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1)
+            at = at[found.text[at] == found.text[at + n - 1]]
+            low, high = (np.searchsorted(own, seq[at], side) for side in ("left", "right"))
+            if data is None and (low < high).any():
+                data, space = _spaced(raw, found)
+            for k in np.flatnonzero(low < high):
+                i = at[k]
+                text = data[space[i] + 1:space[i + n]].tobytes()
+                if text not in known:
+                    known[text] = self._owners(places[low[k]:high[k]], n, text)
+                if known[text]:
+                    items[found.text[i]] |= known[text]
                     change[i] += 1
                     change[i + n] -= 1
         hit = np.cumsum(change[:-1]) > 0
