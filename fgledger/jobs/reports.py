@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fgledger.jobs.common import inputs_of, job_config
 from fgledger.plans import reports as R
+from fgledger.plans.closing import close_months, exported_by, ledger_entries
+from fgledger.session import new_work_dir
 
 # As-of export time of the late-rows report.
 LATE_ROWS_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
@@ -81,3 +83,21 @@ def approx_distinct_batches_by_site(spark: SparkSession, root: str) -> DataFrame
 def approx_receipt_qty_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of received quantity per warehouse."""
     return R.approx_qty_quantiles(inputs_of(spark, root))
+
+
+def returns_by_receiving_team(spark: SparkSession, root: str) -> DataFrame:
+    """Returns charged to the teams whose goods came back."""
+    return R.returns_by_receiver(inputs_of(spark, root), job_config())
+
+
+def receipt_delay_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Per production line and month, how far arrivals lie from the planned starts that date the ledger."""
+    return R.receipt_delays(inputs_of(spark, root), job_config(), {"median_days": 50, "p90_days": 90})
+
+
+def close_ledger_months(spark: SparkSession, root: str) -> DataFrame:
+    """The months before April 2026 closed as they stood then, and what has come since as open entries."""
+    inputs, cfg = inputs_of(spark, root), job_config()
+    closed = new_work_dir(spark, "closed-months")
+    close_months(R.ledger_rows(exported_by(inputs, LATE_ROWS_AS_OF), cfg), closed, LATE_ROWS_AS_OF.date())
+    return ledger_entries(R.ledger_rows(inputs, cfg), closed, LATE_ROWS_AS_OF.date())

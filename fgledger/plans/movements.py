@@ -15,8 +15,8 @@ rows before the optional lookups add columns.
 A leg (one direction before enrichment) has: direction, tier, company_id,
 material_batch, plan_begin_date, workorder_type, production_line,
 item_code, item_owner, org_code, area_code, area_owner, shift_text,
-quantity, exported_at (export time of the source row), line_area (the
-area typed on the document), and the document it comes from: line_id,
+quantity, exported_at (export time of the source row), moved_at (when the
+goods were received or picked), line_area (the area typed on the document), and the document it comes from: line_id,
 document_id (the receipt's or pick's id) and place (of a pick in its line).
 """
 
@@ -77,7 +77,7 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
         batches, "incoming_batch", cfg.valid_flag)
     r = semi_join_registry(own_shard(receipts), inputs.site_registry, sites=sites).select(
         F.col("id").alias("receipt_id"), "asn_detail_id", "warehouse_id", "archive_shard", "item_code", "cargo_owner_code",
-        "receive_qty", "lot_att02", "lot_att23", "update_time")
+        "receive_qty", "lot_att02", "lot_att23", "receive_time", "update_time")
     cond = ((r["asn_detail_id"] == lines["line_id"]) & (r["warehouse_id"] == lines["line_wh"])
             & r["archive_shard"].eqNullSafe(lines["line_shard"]))
     joined = r.join(lines, cond, "inner")
@@ -97,6 +97,7 @@ def receipt_legs(inputs: LedgerInputs, cfg: LedgerConfig, receipts: DataFrame |
         "shift_text": "lot_att23",
         "quantity": signed_quantity("receive_qty", outbound=False),
         "exported_at": "update_time",
+        "moved_at": "receive_time",
         "line_area": "lot_att02",
         "line_id": "line_id",
         "document_id": "receipt_id",
@@ -139,6 +140,7 @@ def return_legs(inputs: LedgerInputs, cfg: LedgerConfig, dispatch_lines: DataFra
         "shift_text": "res_emp_code",
         "quantity": signed_quantity("pick_qty", outbound=True),
         "exported_at": "create_time",
+        "moved_at": "pick_time",
         "line_area": "lot_att02",
         "line_id": "id",
         "document_id": "pick_id",

@@ -25,6 +25,7 @@ from fgledger.sinks.ledger_table import (
     PARTITION, finish_interrupted_publish, read_stored, replace_range, rewrite_months,
 )
 from fgledger.sinks.run_log import run_log
+from fgledger.sinks.versions import keep_version
 from fgledger.sources.shards import online_ids, scan_archive_tables, scan_live, scan_shards
 from fgledger.sources.tables import LedgerInputs, scan_table
 
@@ -68,19 +69,22 @@ def _resolve(inputs: Inputs) -> LedgerInputs:
 
 
 def refresh_ledger(spark: SparkSession, inputs: Inputs, target: str, log_path: str,
-                   cfg: LedgerConfig, on_step: Callable[[str], None] | None = None) -> None:
+                   cfg: LedgerConfig, on_step: Callable[[str], None] | None = None,
+                   versions: str | None = None) -> None:
     """Rebuild the ledger from ``cfg.cutoff`` for both tiers and log the run.
 
     ``inputs`` may be a function that reads them, so reading happens inside
     the logged run. Rows dated before the cutoff and undated rows are kept;
     every other row is replaced by the new ledger, also for warehouses now
     offline. Rerunning with the same cutoff and run time gives the same
-    table.
+    table. With ``versions`` a copy of the table is kept there, to roll back to.
     """
     cfg = cfg if cfg.run_ts is not None else cfg.with_run_ts()
     with run_log(spark, log_path, cfg.event_name):
         new = inbound_ledger(_resolve(inputs), cfg)
         replace_range(spark, new, target, cfg.cutoff, on_step)
+        if versions:
+            keep_version(spark, target, versions, cfg.run_ts)
 
 
 def _grain_match(left: DataFrame, right: DataFrame):

@@ -19,8 +19,9 @@ from fgledger.config import LedgerConfig
 from fgledger.functions import timestamp_ntz_lit
 from fgledger.operators.joins import bounded_broadcast
 from fgledger.plans.ledger import MEASURES, TIER_GRAIN, aggregate_ledger
-from fgledger.plans.movements import signed_movements
+from fgledger.plans.movements import enrich_legs, receipt_legs, signed_movements
 from fgledger.schemas import GRAIN
+from fgledger.session import scratch_root
 from fgledger.sources.tables import LedgerInputs
 
 D38 = "decimal(38,4)"
@@ -211,3 +212,65 @@ def month_reconciliation(stored: DataFrame, fresh: DataFrame, cutoff: dt.date) -
         F.sum(F.when(F.col("_side") == "fresh", F.col("quantity"))).cast(D38).alias("fresh_quantity"))
     in_step = (F.col("stored_rows") == F.col("fresh_rows")) & F.col("stored_quantity").eqNullSafe(F.col("fresh_quantity"))
     return g.withColumn("in_step", in_step)
+
+
+def returns_by_receiver(inputs: LedgerInputs, cfg: LedgerConfig) -> DataFrame:
+    """Per team, the returns it names and those of goods it had received.
+
+    The returns of the same goods (warehouse, material and batch) are charged
+    to the teams in proportion to what each received of them. Where nothing was
+    received in total, they stay with the teams they name. Movements without a
+    known shift belong to the team NULL.
+    """
+    goods = ["company_id", "material_id", "material_batch"]
+    zero = F.lit(0).cast("decimal(18,4)")
+
+    def total(direction: str):
+        return F.sum(F.when(F.col("direction") == direction, F.coalesce("quantity", zero)).otherwise(zero))
+
+    by_shift = signed_movements(inputs, cfg).groupBy(*goods, "team_id").agg(
+        total("receipt").alias("received"), total("return").alias("returned_named"))
+    teams = bounded_broadcast(inputs.shift_teams.select(F.col("id").alias("_shift"), F.col("team_id").alias("team")))
+    by_team = (by_shift.join(teams, by_shift["team_id"] == teams["_shift"], "left").groupBy(*goods, "team")
+               .agg(F.sum("received").alias("received"), F.sum("returned_named").alias("returned_named")))
+    same = Window.partitionBy(*goods)  # one row for each team that moved the goods
+    all_received, all_returned = F.sum("received").over(same), F.sum("returned_named").over(same)
+    charged = F.when(all_received > 0, all_returned.cast("double") * F.col("received").cast("double") / all_received.cast("double"))
+    return (by_team.withColumn("_charged", F.coalesce(charged, F.col("returned_named").cast("double")))
+            .groupBy("team").agg(F.sum("received").cast(D38).alias("received"), F.sum("returned_named").cast(D38).alias("returned_named"),
+                                 F.sum("_charged").alias("returned_charged")))
+
+
+def receipt_delays(inputs: LedgerInputs, cfg: LedgerConfig, percents: dict[str, int]) -> DataFrame:
+    """Per production line and ledger month, how long after the planned start goods arrived.
+
+    ``percents`` names columns for the least delay in days that so many percent
+    of the movements don't exceed. These are exact: hourly counts first tell in
+    which hour each lies, and only the delays of that hour are put in order, so
+    a line with much of the data isn't sorted in one task.
+    """
+    scratch_root(inputs.asn_receipts.sparkSession)
+    keys = ["production_line", "month"]
+    m = enrich_legs(receipt_legs(inputs, cfg), inputs, cfg, extra=("moved_at",))
+    quantity = F.coalesce("quantity", F.lit(0).cast("decimal(18,4)"))
+    other = F.coalesce(F.trunc("moved_at", "month") != F.trunc("plan_begin_date", "month"), F.lit(False))
+    delays = m.select("production_line", F.trunc("plan_begin_date", "month").alias("month"), quantity.alias("q"), other.alias("other"),
+                      F.timestamp_diff("MICROSECOND", F.col("plan_begin_date"), F.col("moved_at")).alias("delay")).groupBy(*keys, "delay").agg(
+        F.count("*").alias("n"), F.sum("q").alias("quantity"), F.sum(F.when(F.col("other"), F.col("q"))).alias("other")).checkpoint()
+    totals = delays.groupBy(*keys).agg(
+        F.sum("n").alias("movements"), F.sum("quantity").cast(D38).alias("quantity"),
+        F.coalesce(F.sum("other"), F.lit(0)).cast(D38).alias("other_month_quantity"))
+
+    delays = delays.where("delay is not null").withColumn("hour", F.floor(F.col("delay") / F.lit(3_600_000_000)))
+    group = Window.partitionBy(*keys)
+    so_far = F.sum("n").over(group.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hours = delays.groupBy(*keys, "hour").agg(F.sum("n").alias("n")).select(*keys, "hour", "n", so_far.alias("upto"), F.sum("n").over(group).alias("all"))
+    wanted = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.ceil(F.col("all") * p / 100).alias("nth")) for name, p in percents.items())))
+    hours = (hours.select("*", wanted.alias("w")).where((F.col("w.nth") <= F.col("upto")) & (F.col("w.nth") > F.col("upto") - F.col("n")))
+             .select(*(F.col(k).alias(f"_{k}") for k in (*keys, "hour")), "w.name", (F.col("w.nth") - F.col("upto") + F.col("n")).alias("nth")))
+    inside = delays.join(hours, F.col("production_line").eqNullSafe(F.col("_production_line")) & (F.col("month") == F.col("_month")) & (F.col("hour") == F.col("_hour")))
+    place = F.sum("n").over(Window.partitionBy(*keys, "name").orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = inside.withColumn("_place", place).where("_place >= nth").groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(
+        *(F.min(F.when(F.col("name") == name, F.col("delay") / F.lit(86_400_000_000.0))).alias(name) for name in percents))
+    same = totals["production_line"].eqNullSafe(found["_production_line"]) & (totals["month"] == found["_month"])
+    return totals.join(found, same, "left").drop("_production_line", "_month")
